@@ -40,23 +40,33 @@ def _key_leq(h: Column, keys: list[str], cutoff: dict) -> Column:
 
 
 def mark_first_by_hash(df: DataFrame, seed: int | str, quota: Callable[[str], Column],
-                       stratum: Column | None = None, keys: list[str] | None = None,
-                       flag: str = "held_out", bucket_digits: int = BUCKET_DIGITS) -> DataFrame:
+                       keys: list[str] | None = None, flag: str = "held_out",
+                       by: str | None = None,
+                       stratum_of: Callable[[DataFrame], Column] | None = None,
+                       bucket_digits: int = BUCKET_DIGITS) -> DataFrame:
     """Add a boolean ``flag``: the row is among the first ``quota(n)`` of its stratum.
 
+    The order is the seeded md5 of the ``keys`` columns, then the keys.
     ``quota`` maps the name of a long column holding the stratum size to a
-    Column with the number of rows to mark. ``stratum`` defaults to a single
-    stratum. The order is the seeded md5 of the key columns, then the keys.
+    Column with the number of rows to mark. Strata are defined on one column
+    ``by``: ``stratum_of`` receives the small table of row counts per
+    (``by`` value, hash bucket), column ``_cnt``, and returns an expression of
+    ``by`` giving the stratum. Without ``by`` there is one stratum.
+
+    The input is read three times: one counting aggregate, one filter for the
+    boundary buckets and the final map-only marking. Materialize an expensive
+    input first.
     """
     keys = keys or PAIR
-    stratum = stratum if stratum is not None else F.lit(0)
-    h = seeded_hash(seed, *keys)
-    keyed = df.withColumn("_stratum", stratum).withColumn("_h", h) \
+    keyed = df.withColumn("_h", seeded_hash(seed, *keys)) \
         .withColumn("_bucket", F.substring("_h", 1, bucket_digits))
-    keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    group = [by] if by else []
+    # Rows per (by value, bucket): at most |by values| * 16**digits rows.
+    grouped = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
+    grouped = grouped.persist(StorageLevel.MEMORY_AND_DISK)
+    stratum = stratum_of(grouped) if stratum_of is not None else F.lit(0)
+    counts = grouped.groupBy(stratum.alias("_stratum"), "_bucket").agg(F.sum("_cnt").alias("_cnt"))
 
-    # Rows per (stratum, bucket): small, at most strata * 16**digits rows.
-    counts = keyed.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     by_stratum = Window.partitionBy("_stratum")
     running = by_stratum.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     boundaries = (counts
@@ -66,16 +76,16 @@ def mark_first_by_hash(df: DataFrame, seed: int | str, quota: Callable[[str], Co
                   .filter((F.col("_cum") - F.col("_cnt") < F.col("_need")) & (F.col("_cum") >= F.col("_need")))
                   .select("_stratum", "_bucket", (F.col("_need") - (F.col("_cum") - F.col("_cnt"))).alias("_rest"))
                   .collect())
+    grouped.unpersist()
+    keyed = keyed.withColumn("_stratum", stratum)
     if not boundaries:
-        result = keyed.withColumn(flag, F.lit(False))
-        return result.drop("_stratum", "_h", "_bucket")
+        return keyed.withColumn(flag, F.lit(False)).drop("_stratum", "_h", "_bucket")
 
     # Rank only the rows of each stratum's boundary bucket to find its cutoff key.
     in_boundary = F.lit(False)
-    for b in boundaries:
-        in_boundary = in_boundary | ((F.col("_stratum") == F.lit(b["_stratum"])) & (F.col("_bucket") == F.lit(b["_bucket"])))
     rest = F.lit(None).cast("long")
     for b in boundaries:
+        in_boundary = in_boundary | ((F.col("_stratum") == F.lit(b["_stratum"])) & (F.col("_bucket") == F.lit(b["_bucket"])))
         rest = F.when(F.col("_stratum") == F.lit(b["_stratum"]), F.lit(b["_rest"])).otherwise(rest)
     order = Window.partitionBy("_stratum").orderBy("_h", *keys)
     cutoffs = (keyed.filter(in_boundary)
@@ -93,28 +103,31 @@ def mark_first_by_hash(df: DataFrame, seed: int | str, quota: Callable[[str], Co
         before = F.col("_bucket") < F.lit(bucket)
         at = (F.col("_bucket") == F.lit(bucket)) & _key_leq(F.col("_h"), keys, cut)
         marked = marked | (in_stratum & (before | at))
-    result = keyed.withColumn(flag, marked)
-    return result.drop("_stratum", "_h", "_bucket")
+    return keyed.withColumn(flag, marked).drop("_stratum", "_h", "_bucket")
 
 
-def rating_breaks(valid: DataFrame, rating: str = "rating") -> list[float]:
+def breaks_from_histogram(hist: DataFrame, rating: str = "rating", freq: str = "_freq") -> list[float]:
     """Distinct values among the minimum, the three quartiles and the maximum.
 
-    Quartiles interpolate linearly between order statistics. They are computed
-    from the histogram of rating values (one row per distinct value) with a
-    frequency-weighted exact percentile, so no task ever holds the ratings
-    themselves.
+    Quartiles interpolate linearly between order statistics. ``hist`` has one
+    row per rating value with its frequency; a frequency-weighted exact
+    percentile over it equals the percentile over the rows, yet no task ever
+    holds the ratings themselves.
     """
-    hist = valid.groupBy(rating).agg(F.count(F.lit(1)).alias("_freq"))
     row = hist.agg(
         F.min(rating).alias("lo"), F.max(rating).alias("hi"),
-        F.percentile(F.col(rating), [0.25, 0.5, 0.75], F.col("_freq")).alias("q"),
+        F.percentile(F.col(rating), [0.25, 0.5, 0.75], F.col(freq)).alias("q"),
     ).collect()[0]
     if row["lo"] is None:
         return []
     return sorted({float(row["lo"]), *[float(x) for x in row["q"]], float(row["hi"])})
 
 
+def rating_breaks(valid: DataFrame, rating: str = "rating") -> list[float]:
+    """Quartile breaks of a ratings table (see ``breaks_from_histogram``)."""
+    return breaks_from_histogram(valid.groupBy(rating).agg(F.count(F.lit(1)).alias("_freq")), rating)
+
+
 def rating_bin(breaks: list[float], rating: str = "rating") -> Column:
     """Bin number of a rating for the given breaks.
 
@@ -134,11 +147,16 @@ def stratified_split(valid: DataFrame, p: float | str = "0.35", seed: int = 123,
     The ratings are binned at their distinct quartile breaks; in each bin of
     ``n`` rows the first ``ceil(p * n)`` by seeded hash are held out, computed
     exactly on the decimal ``p``. Ten rows all rated 4.0 with p = 0.35 give four.
+    The breaks come from the same counting pass as the bucket counts.
     """
     frac = Fraction(str(p))
-    breaks = rating_breaks(valid, rating)
-    return mark_first_by_hash(valid, seed, lambda n: exact_ceil(frac, n),
-                              stratum=rating_bin(breaks, rating), flag=flag)
+
+    def bins(grouped: DataFrame) -> Column:
+        hist = grouped.groupBy(rating).agg(F.sum("_cnt").alias("_freq"))
+        return rating_bin(breaks_from_histogram(hist, rating), rating)
+
+    return mark_first_by_hash(valid, seed, lambda n: exact_ceil(frac, n), flag=flag,
+                              by=rating, stratum_of=bins)
 
 
 def hash_sample(df: DataFrame, n: int, seed: int = 1, keys: list[str] | None = None) -> DataFrame:

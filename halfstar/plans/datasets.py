@@ -5,18 +5,21 @@ The *outer* split marks 10% of it as holdout (seed 1) and returns cold rows to
 development; the *inner* split marks 35% (seed 123) as test candidates and drops
 cold ones. Both splits are exact and repeatable (see ``operators.splitting``).
 
-Splits are persisted (memory, spilling to disk) because each feeds several
-aggregates; a lost block is recomputed from its deterministic lineage.
+The valid ratings and each split are checkpointed to the shared checkpoint
+folder: the split reads its input three times, every model reads the split
+several times, and a reliable checkpoint both avoids recomputing the
+de-duplication and survives the loss of executors. It also keeps the plans of
+the many downstream jobs short.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import enrich_ratings, valid_ratings
 from halfstar.operators.splitting import holdout_drop_cold, holdout_return_cold, stratified_split
+from halfstar.session import cut_lineage
 from halfstar.sources.lines import read_catalog
 from halfstar.sources.tables import load_movie_lines, load_ratings
 
@@ -36,11 +39,14 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_ratings(valid(spark, data_dir), catalog(spark, data_dir))
 
 
+def materialized_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cut_lineage(valid(spark, data_dir))
+
+
 def inner_split(spark: SparkSession, data_dir: str, p: str = INNER_P, seed: int = INNER_SEED) -> DataFrame:
     """``user_id, item_id, rating, rated_at, split`` with split ``train``/``test``."""
-    v = valid(spark, data_dir)
-    out = holdout_drop_cold(stratified_split(v, p, seed))
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    v = materialized_valid(spark, data_dir)
+    return cut_lineage(holdout_drop_cold(stratified_split(v, p, seed)))
 
 
 def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -51,9 +57,8 @@ def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def outer_split(spark: SparkSession, data_dir: str, p: str = OUTER_P, seed: int = OUTER_SEED) -> DataFrame:
     """``user_id, item_id, rating, rated_at, split`` with ``development``/``holdout``."""
-    v = valid(spark, data_dir)
-    out = holdout_return_cold(stratified_split(v, p, seed))
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    v = materialized_valid(spark, data_dir)
+    return cut_lineage(holdout_return_cold(stratified_split(v, p, seed)))
 
 
 def development(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
