@@ -26,24 +26,26 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import exact_ceil, seeded_hash
 
 PAIR = ["user_id", "item_id"]
-# Hex digits of the hash used as buckets: 16**4 = 65,536 buckets keeps the
-# rows ranked at a boundary to about one in 65,536 of a stratum.
-BUCKET_DIGITS = 4
+# Hex digits of the hash used as buckets when the caller fixes none. By default
+# the number of buckets is about the square root of the row count, which
+# balances the two small pieces of work: the per-bucket count table has about
+# sqrt(n) rows per stratum, and a boundary bucket holds about sqrt(n) rows.
+BUCKET_DIGITS = None
 
 
-def _key_leq(h: Column, keys: list[str], cutoff: dict) -> Column:
-    """Row key (hash, *keys) <= the cutoff key, compared lexicographically."""
-    cond = F.col(keys[-1]) <= F.lit(cutoff[keys[-1]])
-    for k in reversed(keys[:-1]):
-        cond = (F.col(k) < F.lit(cutoff[k])) | ((F.col(k) == F.lit(cutoff[k])) & cond)
-    return (h < F.lit(cutoff["_h"])) | ((h == F.lit(cutoff["_h"])) & cond)
+def bucket_digits_for(n: int) -> int:
+    """Hex digits giving about sqrt(n) buckets (at least 1 digit, at most 8)."""
+    digits, buckets = 1, 16
+    while buckets * buckets < n and digits < 8:
+        digits, buckets = digits + 1, buckets * 16
+    return digits
 
 
 def mark_first_by_hash(df: DataFrame, seed: int | str, quota: Callable[[str], Column],
                        keys: list[str] | None = None, flag: str = "held_out",
                        by: str | None = None,
                        stratum_of: Callable[[DataFrame], Column] | None = None,
-                       bucket_digits: int = BUCKET_DIGITS) -> DataFrame:
+                       bucket_digits: int | None = BUCKET_DIGITS) -> DataFrame:
     """Add a boolean ``flag``: the row is among the first ``quota(n)`` of its stratum.
 
     The order is the seeded md5 of the ``keys`` columns, then the keys.
@@ -53,11 +55,13 @@ def mark_first_by_hash(df: DataFrame, seed: int | str, quota: Callable[[str], Co
     (``by`` value, hash bucket), column ``_cnt``, and returns an expression of
     ``by`` giving the stratum. Without ``by`` there is one stratum.
 
-    The input is read three times: one counting aggregate, one filter for the
-    boundary buckets and the final map-only marking. Materialize an expensive
-    input first.
+    The input is read three times (four when the bucket size is chosen from a
+    row count): one counting aggregate, one filter for the boundary buckets and
+    the final map-only marking. Materialize an expensive input first.
     """
     keys = keys or PAIR
+    if bucket_digits is None:
+        bucket_digits = bucket_digits_for(df.count())
     keyed = df.withColumn("_h", seeded_hash(seed, *keys)) \
         .withColumn("_bucket", F.substring("_h", 1, bucket_digits))
     group = [by] if by else []
@@ -82,30 +86,40 @@ def mark_first_by_hash(df: DataFrame, seed: int | str, quota: Callable[[str], Co
         return keyed.withColumn(flag, F.lit(False)).drop("_stratum", "_h", "_bucket")
 
     # Rank only the rows of each stratum's boundary bucket to find its cutoff key.
-    in_boundary = F.lit(False)
-    rest = F.lit(None).cast("long")
-    for b in boundaries:
-        in_boundary = in_boundary | ((F.col("_stratum") == F.lit(b["_stratum"])) & (F.col("_bucket") == F.lit(b["_bucket"])))
-        rest = F.when(F.col("_stratum") == F.lit(b["_stratum"]), F.lit(b["_rest"])).otherwise(rest)
+    def per_stratum(values: dict, otherwise: Column) -> Column:
+        """CASE on the stratum: one literal per stratum, so the row's hash is
+        computed once however many strata there are."""
+        expr = otherwise
+        for stratum_value, value in values.items():
+            expr = F.when(F.col("_stratum") == F.lit(stratum_value), value).otherwise(expr)
+        return expr
+
+    boundary_bucket = per_stratum({b["_stratum"]: F.lit(b["_bucket"]) for b in boundaries},
+                                  F.lit(None).cast("string"))
+    rest = per_stratum({b["_stratum"]: F.lit(b["_rest"]) for b in boundaries}, F.lit(None).cast("long"))
     order = Window.partitionBy("_stratum").orderBy("_h", *keys)
-    cutoffs = (keyed.filter(in_boundary)
+    cutoffs = (keyed.filter(F.col("_bucket") == boundary_bucket)
                .withColumn("_rn", F.row_number().over(order))
                .filter(F.col("_rn") == rest)
                .select("_stratum", "_h", *keys)
                .collect())
-    bucket_of = {b["_stratum"]: b["_bucket"] for b in boundaries}
-
-    marked = F.lit(False)
-    for c in cutoffs:
-        cut = c.asDict()
-        bucket = bucket_of[cut["_stratum"]]
-        in_stratum = F.col("_stratum") == F.lit(cut["_stratum"])
-        before = F.col("_bucket") < F.lit(bucket)
-        at = (F.col("_bucket") == F.lit(bucket)) & _key_leq(F.col("_h"), keys, cut)
-        marked = marked | (in_stratum & (before | at))
+
+    # A row is marked when (hash, keys) is at or before its stratum's cutoff key.
+    key = F.struct(F.col("_h").alias("h"), *[F.col(k).alias(f"k{j}") for j, k in enumerate(keys)])
+    cutoff = per_stratum(
+        {c["_stratum"]: F.struct(F.lit(c["_h"]).alias("h"), *[F.lit(c[k]).alias(f"k{j}") for j, k in enumerate(keys)])
+         for c in cutoffs},
+        F.lit(None).cast(key_type(df, keys)))
+    marked = F.coalesce(key <= cutoff, F.lit(False))
     return keyed.withColumn(flag, marked).drop("_stratum", "_h", "_bucket")
 
 
+def key_type(df: DataFrame, keys: list[str]) -> str:
+    """DDL type of the (hash, keys) struct used for cutoff comparisons."""
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return "struct<h:string," + ",".join(f"k{j}:{types[k]}" for j, k in enumerate(keys)) + ">"
+
+
 def breaks_from_histogram(hist: DataFrame, rating: str = "rating", freq: str = "_freq") -> list[float]:
     """Distinct values among the minimum, the three quartiles and the maximum.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,11 +81,16 @@ def fingerprint(*values: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
-    A reliable checkpoint survives the loss of executors, unlike a cache or a
-    local checkpoint.
+    The result's plan is a plain scan, so its lineage (and plan) is cut, and it
+    survives the loss of executors, unlike a cache or a local checkpoint.
+    Writing a table computes ``df`` once; ``Dataset.checkpoint`` would compute
+    an uncached plan twice (once to count, once to write). The folder is new
+    for every call.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = state_path(spark, name, uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
