@@ -100,3 +100,18 @@ def validate_unique_pairs(ratings: DataFrame) -> DataFrame:
     return (per_value.groupBy(*PAIR)
             .agg(F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_distinct"))
             .filter(F.col("n_rows") >= 2))
+
+
+def anti_join_rows(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows of ``rows`` with no match in ``other`` on all shared columns.
+
+    Nulls match nulls (``<=>``), and every copy of a matched row is removed,
+    unlike ``exceptAll`` which removes one copy per match.
+    """
+    shared = [c for c in rows.columns if c in other.columns]
+    right = other.select(*shared).distinct().alias("_r")
+    cond = None
+    for c in shared:
+        eq = F.col(f"_l.`{c}`").eqNullSafe(F.col(f"_r.`{c}`"))
+        cond = eq if cond is None else cond & eq
+    return rows.alias("_l").join(right, cond, "left_anti").select(*[F.col(f"_l.`{c}`") for c in rows.columns])
