@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import exact_ceil, seeded_hash
+from halfstar.session import cut_lineage
 
 PAIR = ["user_id", "item_id"]
 # Hex digits of the hash used as buckets when the caller fixes none. By default
@@ -55,15 +56,17 @@ def mark_first_by_hash(df: DataFrame, seed: int | str, quota: Callable[[str], Co
     (``by`` value, hash bucket), column ``_cnt``, and returns an expression of
     ``by`` giving the stratum. Without ``by`` there is one stratum.
 
-    The input is read three times (four when the bucket size is chosen from a
-    row count): one counting aggregate, one filter for the boundary buckets and
-    the final map-only marking. Materialize an expensive input first.
+    The input is written once with its hash; then one counting aggregate, one
+    filter for the boundary buckets and the final map-only marking read it.
     """
     keys = keys or PAIR
+    # The input is read several times below, so it is written once, with its
+    # hash, under the shared checkpoint folder: later passes scan Parquet (the
+    # boundary filter is pushed into that scan) instead of recomputing the input.
+    hashed = cut_lineage(df.withColumn("_h", seeded_hash(seed, *keys)), "hashed")
     if bucket_digits is None:
-        bucket_digits = bucket_digits_for(df.count())
-    keyed = df.withColumn("_h", seeded_hash(seed, *keys)) \
-        .withColumn("_bucket", F.substring("_h", 1, bucket_digits))
+        bucket_digits = bucket_digits_for(hashed.count())
+    keyed = hashed.withColumn("_bucket", F.substring("_h", 1, bucket_digits))
     group = [by] if by else []
     # Rows per (by value, bucket): at most |by values| * 16**digits rows.
     grouped = keyed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))

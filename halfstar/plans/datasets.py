@@ -5,9 +5,9 @@ The *outer* split marks 10% of it as holdout (seed 1) and returns cold rows to
 development; the *inner* split marks 35% (seed 123) as test candidates and drops
 cold ones. Both splits are exact and repeatable (see ``operators.splitting``).
 
-The valid ratings and each split are checkpointed to the shared checkpoint
-folder: the split reads its input three times, every model reads the split
-several times, and a reliable checkpoint both avoids recomputing the
+Each split is written to the shared checkpoint folder and read back (the
+split itself writes its hashed input once): every model reads the split
+several times, and a written table both avoids recomputing the
 de-duplication and survives the loss of executors. It also keeps the plans of
 the many downstream jobs short.
 """
@@ -39,13 +39,9 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_ratings(valid(spark, data_dir), catalog(spark, data_dir))
 
 
-def materialized_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cut_lineage(valid(spark, data_dir))
-
-
 def inner_split(spark: SparkSession, data_dir: str, p: str = INNER_P, seed: int = INNER_SEED) -> DataFrame:
     """``user_id, item_id, rating, rated_at, split`` with split ``train``/``test``."""
-    v = materialized_valid(spark, data_dir)
+    v = valid(spark, data_dir)
     return cut_lineage(holdout_drop_cold(stratified_split(v, p, seed)))
 
 
@@ -57,7 +53,7 @@ def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def outer_split(spark: SparkSession, data_dir: str, p: str = OUTER_P, seed: int = OUTER_SEED) -> DataFrame:
     """``user_id, item_id, rating, rated_at, split`` with ``development``/``holdout``."""
-    v = materialized_valid(spark, data_dir)
+    v = valid(spark, data_dir)
     return cut_lineage(holdout_return_cold(stratified_split(v, p, seed)))
 
 

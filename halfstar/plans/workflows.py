@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +34,7 @@ from halfstar.operators import tuning as TU
 from halfstar.operators.cleaning import enrich_ratings
 from halfstar.operators.splitting import hash_sample, holdout_drop_cold, stratified_split
 from halfstar.plans import datasets as D
+from halfstar.session import cut_lineage
 
 RATING_COLS = ["user_id", "item_id", "rating"]
 DEFAULT_SUPPORT = 15
@@ -61,8 +61,7 @@ def leaderboard(rows: DataFrame, models: Sequence[tuple[str, Column, float | Non
 
 
 def _inner(dev: DataFrame) -> tuple[DataFrame, DataFrame]:
-    s = holdout_drop_cold(stratified_split(dev.select(*RATING_COLS), D.INNER_P, D.INNER_SEED))
-    s = s.persist(StorageLevel.MEMORY_AND_DISK)
+    s = cut_lineage(holdout_drop_cold(stratified_split(dev.select(*RATING_COLS), D.INNER_P, D.INNER_SEED)))
     return (s.filter(F.col("split") == "train").drop("split"), s.filter(F.col("split") == "test").drop("split"))
 
 
