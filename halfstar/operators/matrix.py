@@ -59,7 +59,7 @@ def dense_index(spark: SparkSession, keys: DataFrame, key: str, index: str = "in
     return spark.createDataFrame(rdd, schema)
 
 
-def sparse_rows(centred: DataFrame, item_index: DataFrame | None = None) -> DataFrame:
+def sparse_rows(centred: DataFrame, item_index: DataFrame | None = None, n_items: int | None = None) -> DataFrame:
     """One sparse row per user: ``user_id, indices, values, n_items``.
 
     Items are indexed by ascending ``item_id`` among the distinct items of the
@@ -71,7 +71,8 @@ def sparse_rows(centred: DataFrame, item_index: DataFrame | None = None) -> Data
     spark = centred.sparkSession
     if item_index is None:
         item_index = dense_index(spark, centred, "item_id")
-    n_items = item_index.agg(F.count(F.lit(1)).cast("int").alias("n")).collect()[0]["n"]
+    if n_items is None:
+        n_items = item_index.agg(F.count(F.lit(1)).cast("int").alias("n")).collect()[0]["n"]
     entries = centred.join(item_index, "item_id").select(
         "user_id", F.struct(F.col("index").alias("i"), F.col("value").alias("v")).alias("e"))
     return (entries.groupBy("user_id").agg(F.sort_array(F.collect_list("e")).alias("es"))

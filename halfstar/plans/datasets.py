@@ -42,7 +42,7 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def inner_split(spark: SparkSession, data_dir: str, p: str = INNER_P, seed: int = INNER_SEED) -> DataFrame:
     """``user_id, item_id, rating, rated_at, split`` with split ``train``/``test``."""
     v = valid(spark, data_dir)
-    return cut_lineage(holdout_drop_cold(stratified_split(v, p, seed)))
+    return cut_lineage(holdout_drop_cold(stratified_split(v, p, seed)), "splits", ["split"])
 
 
 def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -54,7 +54,7 @@ def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def outer_split(spark: SparkSession, data_dir: str, p: str = OUTER_P, seed: int = OUTER_SEED) -> DataFrame:
     """``user_id, item_id, rating, rated_at, split`` with ``development``/``holdout``."""
     v = valid(spark, data_dir)
-    return cut_lineage(holdout_return_cold(stratified_split(v, p, seed)))
+    return cut_lineage(holdout_return_cold(stratified_split(v, p, seed)), "splits", ["split"])
 
 
 def development(spark: SparkSession, data_dir: str) -> DataFrame:

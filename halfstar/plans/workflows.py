@@ -61,7 +61,8 @@ def leaderboard(rows: DataFrame, models: Sequence[tuple[str, Column, float | Non
 
 
 def _inner(dev: DataFrame) -> tuple[DataFrame, DataFrame]:
-    s = cut_lineage(holdout_drop_cold(stratified_split(dev.select(*RATING_COLS), D.INNER_P, D.INNER_SEED)))
+    s = cut_lineage(holdout_drop_cold(stratified_split(dev.select(*RATING_COLS), D.INNER_P, D.INNER_SEED)),
+                    "splits", ["split"])
     return (s.filter(F.col("split") == "train").drop("split"), s.filter(F.col("split") == "test").drop("split"))
 
 

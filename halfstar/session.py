@@ -81,16 +81,20 @@ def fingerprint(*values: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def cut_lineage(df: DataFrame, name: str = "materialized") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "materialized", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     The result's plan is a plain scan, so its lineage (and plan) is cut, and it
     survives the loss of executors, unlike a cache or a local checkpoint.
     Writing a table computes ``df`` once; ``Dataset.checkpoint`` would compute
     an uncached plan twice (once to count, once to write). The folder is new
-    for every call.
+    for every call. ``partition_by`` lets later filters on those columns prune
+    to their folders.
     """
     spark = df.sparkSession
     path = state_path(spark, name, uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
