@@ -7,7 +7,7 @@ from halfstar.functions.columns import (
     RATING_MIN,
     clamp,
     double_grid,
-    exact_ceil_int,
+    exact_ceil,
     genre_flag_name,
     genre_flags,
     latest_rating_winner,
@@ -18,6 +18,6 @@ from halfstar.functions.columns import (
 
 __all__ = [
     "HALF_STAR_VALUES", "MAIN_GENRES", "RATING_MAX", "RATING_MIN", "clamp", "double_grid",
-    "exact_ceil_int", "genre_flag_name", "genre_flags", "latest_rating_winner",
+    "exact_ceil", "genre_flag_name", "genre_flags", "latest_rating_winner",
     "on_half_star_grid", "rmse_columns", "seeded_hash",
 ]

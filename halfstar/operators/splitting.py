@@ -140,11 +140,6 @@ def breaks_from_histogram(hist: DataFrame, rating: str = "rating", freq: str = "
     return sorted({float(row["lo"]), *[float(x) for x in row["q"]], float(row["hi"])})
 
 
-def rating_breaks(valid: DataFrame, rating: str = "rating") -> list[float]:
-    """Quartile breaks of a ratings table (see ``breaks_from_histogram``)."""
-    return breaks_from_histogram(valid.groupBy(rating).agg(F.count(F.lit(1)).alias("_freq")), rating)
-
-
 def rating_bin(breaks: list[float], rating: str = "rating") -> Column:
     """Bin number of a rating for the given breaks.
 
