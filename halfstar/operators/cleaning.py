@@ -16,6 +16,8 @@ from halfstar.functions.columns import latest_rating_winner, on_half_star_grid
 
 PAIR = ["user_id", "item_id"]
 RATING_COLUMNS = ["user_id", "item_id", "rating", "rated_at"]
+# Largest number of copies of one row restored by a single task.
+COPY_CHUNK = 100_000
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def enrich_ratings(valid: DataFrame, catalog: DataFrame) -> DataFrame:
         .select(*RATING_COLUMNS, "title", "genres")
 
 
-def quarantine_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+def quarantine_ratings(ratings: DataFrame, catalog: DataFrame, spread_copies: bool = True) -> DataFrame:
     """Mark every input row ``accepted`` or ``rejected`` with a reason.
 
     Reasons, first match wins: ``null_rating``, ``bad_rating`` (off the half-star
@@ -74,16 +76,24 @@ def quarantine_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         "_is_winner",
         (F.col("rated_at") == F.col("_win.rated_at")) & (F.col("rating") == F.col("_win.rating")))
     # The winning distinct row yields one accepted row and (copies - 1) repeats;
-    # every other distinct row yields only repeats.
-    expanded = judged.select(
-        *RATING_COLUMNS,
-        F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
-        "_is_winner",
-    )
+    # every other distinct row yields only repeats. Copies are restored in
+    # chunks of at most COPY_CHUNK rows: the chunk descriptors (a few per
+    # distinct row) are spread over tasks by a hash of the row and chunk, so a
+    # row repeated a billion times is expanded by many tasks, not one.
+    chunked = judged.select(
+        *RATING_COLUMNS, "_is_winner", "_copies",
+        F.explode(F.sequence(F.lit(0), ((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))).alias("_chunk"))
+    spread = chunked.repartition(*PAIR, "_chunk") if spread_copies else chunked
+    expanded = spread.select(
+        *RATING_COLUMNS, "_is_winner", "_chunk",
+        F.explode(F.sequence(
+            F.col("_chunk") * COPY_CHUNK + 1,
+            F.least(F.col("_copies"), (F.col("_chunk") + 1) * COPY_CHUNK))).alias("_copy"))
+    first = F.col("_is_winner") & (F.col("_copy") == 1)
     accepted_or_repeat = expanded.select(
         *RATING_COLUMNS,
-        F.when(F.col("_is_winner") & (F.col("_copy") == 1), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-        F.when(F.col("_is_winner") & (F.col("_copy") == 1), F.lit(None).cast("string")).otherwise(F.lit("repeat")).alias("reason"),
+        F.when(first, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
+        F.when(first, F.lit(None).cast("string")).otherwise(F.lit("repeat")).alias("reason"),
     )
     return early.unionByName(accepted_or_repeat)
 

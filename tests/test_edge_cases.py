@@ -172,3 +172,18 @@ def test_hash_sample_is_exact(spark):
     rows = spark.createDataFrame([(u, u % 7) for u in range(200)], "user_id long, item_id long")
     assert hash_sample(rows, 7, 1).count() == 7
     assert hash_sample(rows, 500, 1).count() == 200
+
+
+def test_quarantine_restores_many_copies_in_chunks(spark, monkeypatch):
+    import datetime as dt
+
+    from halfstar.operators import cleaning
+
+    monkeypatch.setattr(cleaning, "COPY_CHUNK", 3)
+    t = dt.datetime(2001, 1, 1)
+    rows = spark.createDataFrame([(1, 1, 4.0, t)] * 10 + [(1, 1, 3.0, t)] * 4,
+                                 "user_id long, item_id long, rating double, rated_at timestamp_ntz")
+    catalog = spark.createDataFrame([(1, "a", "Drama")], "item_id long, title string, genres string")
+    out = cleaning.quarantine_ratings(rows, catalog)
+    counts = {(r.status, r.reason, r.rating): r["count"] for r in out.groupBy("status", "reason", "rating").count().collect()}
+    assert counts == {("accepted", None, 4.0): 1, ("rejected", "repeat", 4.0): 9, ("rejected", "repeat", 3.0): 4}
