@@ -64,14 +64,17 @@ def quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ratings with each movie's title and genres; ratings of unknown movies keep null text."""
     return D.enriched(spark, data_dir)
 
 
 def validate_unique_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs rated more than once (all rows counted, null ratings included), which must be merged before a matrix is built."""
     return validate_pairs_op(load_ratings(spark, data_dir))
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw exports, keep one rating per pair, enrich, mark the outer split and save it partitioned by split; returns the saved rows."""
     return PR.prepare_dataset(spark, data_dir)
 
 
@@ -85,6 +88,7 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_or_prepare(spark: SparkSession, data_dir: str, split: str = "development",
                     refresh: bool = False) -> DataFrame:
+    """One split of the saved prepared table, rebuilt first only when it is missing, incomplete or a refresh is asked."""
     return PR.load_or_prepare(spark, data_dir, split, refresh)
 
 
@@ -92,27 +96,33 @@ def load_or_prepare(spark: SparkSession, data_dir: str, split: str = "developmen
 
 
 def stratified_split(spark: SparkSession, data_dir: str, p: str = D.INNER_P, seed: int = D.INNER_SEED) -> DataFrame:
+    """Valid ratings with ``held_out``: a rating-stratified 35% share chosen by seeded hash."""
     return split_op(D.valid(spark, data_dir), p, seed).select(*RATING_COLS, "held_out")
 
 
 def holdout_drop_cold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inner train/test sets; held-out rows whose user or movie never occurs in training are dropped."""
     return D.inner_split(spark, data_dir).select(*RATING_COLS, "split")
 
 
 def holdout_return_cold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outer development/holdout sets; held-out rows with an unseen user or movie go back to development."""
     return D.outer_split(spark, data_dir).select(*RATING_COLS, "split")
 
 
 def preview_sample(spark: SparkSession, data_dir: str, n: int = 7, seed: int = 1) -> DataFrame:
+    """Exactly seven enriched ratings chosen by seeded hash, for a repeatable preview."""
     return hash_sample(D.enriched(spark, data_dir), n, seed)
 
 
 def genre_sample(spark: SparkSession, data_dir: str, n: int = 50_000, seed: int = 1) -> DataFrame:
+    """An exact, repeatable sample of 50,000 enriched ratings with the five genre flags."""
     sample = hash_sample(D.enriched(spark, data_dir), n, seed)
     return G.label_flags(sample).select(*RATING_COLS, "genres", *[f"genre_{g.lower()}" for g in MAIN_GENRES])
 
 
 def distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (movie, title) pairs among the ratings; an unknown movie pairs with a null title."""
     return P.distinct_titles(D.enriched(spark, data_dir))
 
 
@@ -120,39 +130,48 @@ def distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the enriched development set."""
     return P.table_shape(D.enriched_development(spark, data_dir))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users and movies of the development set: the rating matrix dimensions."""
     return P.distinct_counts(D.development(spark, data_dir))
 
 
 def item_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per movie in the development set."""
     return P.activity(D.development(spark, data_dir), "item_id")
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per user in the development set."""
     return P.activity(D.development(spark, data_dir), "user_id")
 
 
 def peak_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most ratings held by one movie and by one user in the development set."""
     return P.peak_activity(D.development(spark, data_dir))
 
 
 def top_rated_items(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:
+    """The most rated movies of the development set, ranked (ties by id)."""
     return P.top_active(D.development(spark, data_dir), "item_id", n)
 
 
 def top_active_users(spark: SparkSession, data_dir: str, n: int = 800) -> DataFrame:
+    """The most active users of the development set, ranked (ties by id)."""
     return P.top_active(D.development(spark, data_dir), "user_id", n)
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Development ratings per star value; values that never occur are absent."""
     return P.rating_histogram(D.development(spark, data_dir))
 
 
 def title_histograms(spark: SparkSession, data_dir: str,
                      patterns: Sequence[str] = P.DEFAULT_TITLE_PATTERNS) -> DataFrame:
+    """Rating histograms pooled over all titles matching each pattern."""
     return P.title_histograms(D.enriched_development(spark, data_dir), patterns)
 
 
@@ -160,19 +179,23 @@ def title_histograms(spark: SparkSession, data_dir: str,
 
 
 def label_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enriched rating with a 0/1 flag for each of the five main genres."""
     return G.label_flags(D.enriched(spark, data_dir)).select(
         "user_id", "item_id", "genres", *[f"genre_{g.lower()}" for g in MAIN_GENRES])
 
 
 def label_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating per main genre and overall, over the genre sample."""
     return G.label_means(genre_sample(spark, data_dir))
 
 
 def label_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of ratings with and without four main genres, over the genre sample."""
     return G.label_box_stats(genre_sample(spark, data_dir))
 
 
 def label_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaves of a least-squares regression tree of rating on the genre flags of the genre sample."""
     return G.label_tree(genre_sample(spark, data_dir))
 
 
@@ -180,11 +203,13 @@ def label_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean training rating every model starts from, with the training row count."""
     train, _ = D.train_test(spark, data_dir)
     return B.global_mean(train)
 
 
 def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of predicting the training mean for every test row."""
     train, test = D.train_test(spark, data_dir)
     mu = B.mean_value(train)
     return B.score(test.withColumn("prediction", F.lit(mu)))
@@ -199,6 +224,7 @@ def item_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_bias_shrunk(spark: SparkSession, data_dir: str, lam: float = 2.0) -> DataFrame:
+    """Movie effects shrunk toward zero by the count penalty lambda."""
     train, _ = D.train_test(spark, data_dir)
     return B.item_bias(train, B.mean_value(train), lam)
 
@@ -211,11 +237,13 @@ def user_bias(spark: SparkSession, data_dir: str, item_lambda: float = 2.0) -> D
 
 
 def item_user_bias_shrunk(spark: SparkSession, data_dir: str, lam: float = 2.0) -> DataFrame:
+    """Shrunk movie effects, then shrunk user effects on their residuals, with one lambda."""
     train, _ = D.train_test(spark, data_dir)
     return B.item_user_bias_table(B.fit_item_user_bias(train, lam))
 
 
 def predict_biases(spark: SparkSession, data_dir: str, lam: float = 2.0) -> DataFrame:
+    """Test predictions of the mean plus shrunk movie and user effects, with their errors."""
     train, test = D.train_test(spark, data_dir)
     model = B.fit_item_user_bias(train, lam)
     return (B.predict_biases(test.select(*RATING_COLS), model)
@@ -223,22 +251,26 @@ def predict_biases(spark: SparkSession, data_dir: str, lam: float = 2.0) -> Data
 
 
 def bias_leaderboard(spark: SparkSession, data_dir: str, lam: float = 2.0) -> DataFrame:
+    """Three-row leaderboard: how much movie and user effects cut the test error."""
     train, test = D.train_test(spark, data_dir)
     return B.bias_leaderboard(train, test, lam, lam)
 
 
 def tune_item_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the movie-effect model for each lambda of the grid; the best is marked."""
     train, test = D.train_test(spark, data_dir)
     return TU.tune_item_lambda(train, test)
 
 
 def tune_shared_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the movie-plus-user model for each shared lambda of the grid; the best is marked."""
     train, test = D.train_test(spark, data_dir)
     return TU.tune_shared_lambda(train, test)
 
 
 def refit_biases_in_sample(spark: SparkSession, data_dir: str, item_lambda: float = 2.0,
                            shared_lambda: float = 2.0) -> DataFrame:
+    """The three effect models refitted on the development set and scored on it."""
     dev, _ = D.development_holdout(spark, data_dir)
     return B.bias_leaderboard(dev, dev, item_lambda, shared_lambda, methods=(
         "Baseline model (in sample)", "Movie effect, regularized", "Movie and user effect (regul., in sample)"))
@@ -246,6 +278,7 @@ def refit_biases_in_sample(spark: SparkSession, data_dir: str, item_lambda: floa
 
 def evaluate_holdout_biases(spark: SparkSession, data_dir: str, item_lambda: float = 2.0,
                             shared_lambda: float = 2.0) -> DataFrame:
+    """The three effect models fitted on the development set and scored on the holdout."""
     dev, hold = D.development_holdout(spark, data_dir)
     return B.bias_leaderboard(dev, hold, item_lambda, shared_lambda, methods=(
         "Baseline model (out of sample)", "Movie effect, regularized (out of sample)",
@@ -256,16 +289,19 @@ def evaluate_holdout_biases(spark: SparkSession, data_dir: str, item_lambda: flo
 
 
 def _centred(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT) -> DataFrame:
+    """The double-centred cells of the support-filtered training rows."""
     train, _ = D.train_test(spark, data_dir)
     return MX.double_center(MX.min_support_filter(train.select(*RATING_COLS), m))
 
 
 def min_support_filter(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT) -> DataFrame:
+    """Training rows of movies with at least m ratings, then of users with at least m of those."""
     train, _ = D.train_test(spark, data_dir)
     return MX.min_support_filter(train.select(*RATING_COLS), m)
 
 
 def double_center(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT) -> DataFrame:
+    """Support-filtered ratings centred on movie means, then on user means of the result."""
     return _centred(spark, data_dir, m)
 
 
@@ -291,6 +327,7 @@ def unpivot_ratings(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT
 
 
 def fitted_factors(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT, k: int = 36) -> tuple[DataFrame, FA.Factors]:
+    """The centred cells and their truncated SVD."""
     centred = _centred(spark, data_dir, m)
     return centred, FA.truncated_svd(centred, k)
 
@@ -305,32 +342,38 @@ def truncated_svd(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT,
 
 
 def variance_explained(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT, k: int = 36) -> DataFrame:
+    """Each singular value with the cumulative share of the matrix's squared total it explains."""
     _, factors = fitted_factors(spark, data_dir, m, k)
     return FA.variance_explained(factors)
 
 
 def low_rank_delta(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT, k: int = 1) -> DataFrame:
+    """Every rated cell of the centred matrix with its rank-k reconstruction."""
     centred, factors = fitted_factors(spark, data_dir, m, 36)
     return FA.low_rank_delta(centred, factors, k)
 
 
 def reconstruction_error(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT) -> DataFrame:
+    """Per rank: the largest error over rated cells and the squared error over all cells."""
     centred, factors = fitted_factors(spark, data_dir, m, max(FA.TUNING_RANKS))
     return FA.reconstruction_error(centred, factors, FA.TUNING_RANKS)
 
 
 def factor_extremes(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT) -> DataFrame:
+    """The six movies at each end of the first factor, with titles."""
     _, factors = fitted_factors(spark, data_dir, m, 36)
     return FA.factor_extremes(factors, D.catalog(spark, data_dir))
 
 
 def item_factor_loadings(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT, k: int = 36) -> DataFrame:
+    """Each movie's loadings on the leading factors, with a fixed sign convention."""
     _, factors = fitted_factors(spark, data_dir, m, k)
     return FA.item_factor_loadings(factors)
 
 
 def predict_low_rank(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT, k: int = 25,
                      clamped: bool = False, lam: float = 2.0) -> DataFrame:
+    """Test predictions of the effects plus a rank-k correction, optionally clamped."""
     train, test = D.train_test(spark, data_dir)
     model = B.fit_item_user_bias(train, lam)
     centred = MX.double_center(MX.min_support_filter(train.select(*RATING_COLS), m))
@@ -341,6 +384,7 @@ def predict_low_rank(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPOR
 
 def rank_sweep(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT, lam: float = 2.0,
                ranks: Sequence[int] = FA.TUNING_RANKS) -> DataFrame:
+    """Test error of the effects-plus-rank-k predictor for every rank of the grid."""
     train, test = D.train_test(spark, data_dir)
     model = B.fit_item_user_bias(train, lam)
     centred = MX.double_center(MX.min_support_filter(train.select(*RATING_COLS), m))
