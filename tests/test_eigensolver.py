@@ -1,0 +1,55 @@
+"""The leading-eigenpair solver against NumPy's full dense eigensolve."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from halfstar.operators.factors import leading_eigenpairs, single_threaded_blas
+
+
+def _full(gram: np.ndarray, k: int):
+    evals, evecs = np.linalg.eigh(gram)
+    order = np.argsort(evals)[::-1][:k]
+    return evals[order], evecs[:, order]
+
+
+def _check(gram: np.ndarray, k: int, **kw):
+    with single_threaded_blas():
+        vals, vecs = leading_eigenpairs(gram, k, **kw)
+    want_vals, want_vecs = _full(gram, k)
+    assert vals.tolist() == pytest.approx(want_vals.tolist(), rel=1e-10, abs=1e-12 * want_vals[0])
+    # Eigenvectors agree up to sign; they are orthonormal.
+    cos = np.abs((vecs * want_vecs).sum(axis=0))
+    assert cos.tolist() == pytest.approx([1.0] * k, abs=1e-8)
+    assert np.allclose(vecs.T @ vecs, np.eye(k), atol=1e-10)
+
+
+def test_low_rank_plus_noise():
+    rng = np.random.default_rng(11)
+    # Sparse rows with a few strong shared directions, like a centred rating matrix.
+    a = np.where(rng.random((900, 400)) < 0.05, rng.standard_normal((900, 400)), 0.0)
+    a += np.outer(rng.standard_normal(900), rng.standard_normal(400)) * 0.3
+    a += np.outer(rng.standard_normal(900), rng.standard_normal(400)) * 0.2
+    _check(a.T @ a, 12, dense_limit=0)
+
+
+def test_flat_spectrum_falls_back_to_the_dense_solve():
+    rng = np.random.default_rng(12)
+    # Three wanted eigenvalues lie in a cluster around one value: the Krylov
+    # basis cannot resolve them within its size limit, so the dense solve answers.
+    q, _ = np.linalg.qr(rng.standard_normal((300, 300)))
+    evals = 1.0 + 1e-9 * rng.random(300)
+    evals[:3] = [5.0, 4.0, 3.0]
+    gram = (q * evals) @ q.T
+    with single_threaded_blas():
+        vals, _ = leading_eigenpairs(gram, 6, dense_limit=0)
+    assert vals.tolist() == pytest.approx(_full(gram, 6)[0].tolist(), rel=1e-12)
+    assert vals[:3].tolist() == pytest.approx([5.0, 4.0, 3.0], rel=1e-10)
+
+
+def test_zero_matrix_and_small_sizes():
+    vals, vecs = leading_eigenpairs(np.zeros((50, 50)), 4, dense_limit=0)
+    assert vals.tolist() == [0.0] * 4 and vecs.shape == (50, 4)
+    vals, vecs = leading_eigenpairs(np.eye(3) * 2.0, 5)
+    assert vals.tolist() == pytest.approx([2.0] * 3) and vecs.shape == (3, 3)
