@@ -64,10 +64,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder the "
             "executors can all reach before running durable jobs")
+    # spark.checkpoint.dir cannot be changed on a running session; the
+    # context's checkpoint folder can, and is read back above on later calls.
     local_dir = tempfile.mkdtemp(prefix="halfstar-checkpoints-")
-    spark.conf.set(CHECKPOINT_CONF, local_dir)
     spark.sparkContext.setCheckpointDir(local_dir)
-    return local_dir
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def state_path(spark: SparkSession, *parts: str) -> str:
