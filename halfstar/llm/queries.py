@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import (byte_bpe, decontamination, near_duplicates, personal_data, quality_classifier,
-                          quality_rules, token_counts, toxicity)
+from halfstar.llm import (byte_bpe, decontamination, language_model, near_duplicates, page_text,
+                          personal_data, quality_classifier, quality_rules, token_counts, toxicity)
 from halfstar.llm.tables import load
 
 CONTEXT_TOKENS = 2048
@@ -80,3 +80,13 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents the quality rules keep, with the counts behind each verdict."""
     return quality_rules.judge(load(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, without what surrounds the article."""
+    return page_text.extract(load(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How predictable each document's words are, by counts over all documents."""
+    return language_model.score(load(spark, data_dir, "documents"))
