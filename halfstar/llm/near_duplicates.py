@@ -12,12 +12,12 @@ relation; each is named by its smallest document id.
    cost little more than reading them.
 2. Exact copies are folded into one representative first.
 3. Bands of the signature put representatives into buckets. Each bucket links
-   its members to one of them, drawn anew for every band, so a bucket of any
-   size gives no more candidates than it has members.
+   its members to one of them, so a bucket of any size gives no more
+   candidates than it has members.
 4. Candidates are verified on their whole shingle sets.
 5. Links are contracted to components by joins and grouped minima.
 6. Buckets that still hold several components are searched again with other
-   members drawn, until a search finds nothing new.
+   members drawn to link to, until a search finds nothing new.
 
 A text of fewer than five words is one shingle. A null text or one without
 words resembles nothing and is its own group. Rows that repeat an id are one
@@ -134,9 +134,10 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame, search: int) -> DataFrame:
-    """Pairs of each bucket's members with one of them, drawn by a hash of bucket, member and ``search``."""
+    """Pairs of each bucket's members with one of them: the smallest id at first, then one drawn by a hash."""
+    turn = F.xxhash64("bucket", "doc_id", F.lit(search)) if search else F.lit(0)
     drawn = (buckets.groupBy("bucket")
-             .agg(F.min(F.struct(F.xxhash64("bucket", "doc_id", F.lit(search)).alias("h"), "doc_id")).alias("m"),
+             .agg(F.min(F.struct(turn.alias("h"), "doc_id")).alias("m"),
                   F.count("*").alias("n"))
              .filter("n > 1").select("bucket", F.col("m.doc_id").alias("other")))
     return (buckets.join(drawn, "bucket").filter("doc_id != other")
@@ -165,9 +166,9 @@ def components(links: DataFrame) -> DataFrame:
         mark = now
 
 
-def _between_groups(links: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The ``links`` whose ends are not in one group yet."""
-    sides = links.join(grouped.toDF("a", "ga"), "a", "left").join(grouped.toDF("b", "gb"), "b", "left")
+def _between_groups(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The ``pairs`` whose ends are not in one group yet."""
+    sides = pairs.join(grouped.toDF("a", "ga"), "a", "left").join(grouped.toDF("b", "gb"), "b", "left")
     return sides.filter("not coalesce(ga, a) <=> coalesce(gb, b)").select("a", "b")
 
 
@@ -186,10 +187,10 @@ def group(docs: DataFrame) -> DataFrame:
 
     links, grouped, unsettled = None, None, buckets
     for search in count():
-        found = _verified(_candidates(unsettled, search), sets)
+        pairs = _candidates(unsettled, search)
         if grouped is not None:
-            found = _between_groups(found, grouped)
-        found = cut_lineage(found, "verified")
+            pairs = _between_groups(pairs, grouped)
+        found = cut_lineage(_verified(pairs, sets), "verified")
         if search and found.isEmpty():
             break
         links = found if links is None else links.union(found)
