@@ -42,30 +42,38 @@ def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return before, mix(before * np.uint64(0x9E3779B97F4A7C15) + words.hashes)
 
 
-def _counted(texts: DataFrame) -> DataFrame:
-    """``gram, before, n``: counts of words (no ``before``) and of pairs over all texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, ...]] = []
-
-        def counts() -> Iterator[pa.RecordBatch]:
-            words, before, both = (np.concatenate(part) for part in zip(*held))
-            held.clear()
-            for gram, context in ((words, None), (both, before)):
-                found, first, n = np.unique(gram, return_index=True, return_counts=True)
-                known = pa.nulls(len(found), pa.int64()) if context is None else pa.array(context[first].view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), known, pa.array(n)], ["gram", "before", "n"])
+def _counted(texts: DataFrame, known: np.ndarray | None = None) -> DataFrame:
+    """``gram, before, n``: counts of words, or of the pairs whose words are both in ``known`` (sorted)."""
+    shared = None if known is None else texts.sparkSession.sparkContext.broadcast(known)
+
+    def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+        if shared is None:
+            return words.hashes, words.hashes
+        before, pairs = _pairs(words)
+        at = np.minimum(np.searchsorted(shared.value, words.hashes), len(shared.value) - 1)
+        frequent = shared.value[at] == words.hashes
+        both = frequent & np.roll(frequent, 1) & (before != START)
+        return pairs[both], before[both]
+
+    def counts(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        gram, before = (np.concatenate(part) for part in zip(*held))
+        found, first, n = np.unique(gram, return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.view(np.int64)), pa.array(before[first].view(np.int64)), pa.array(n)], ["gram", "before", "n"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for part in slices(batch):
-                words = hash_words(part.column("text"))
-                held.append((words.hashes, *_pairs(words)))
-                if sum(len(h[0]) for h in held) >= COUNTED_AT_ONCE:
-                    yield from counts()
+                held.append(grams(hash_words(part.column("text"))))
+                if sum(len(g) for g, _ in held) >= COUNTED_AT_ONCE:
+                    yield counts(held)
+                    held = []
         if held:
-            yield from counts()
+            yield counts(held)
 
     parts = texts.select("text").mapInArrow(run, "gram bigint, before bigint, n bigint")
-    return parts.groupBy("gram", "before").agg(F.sum("n").alias("n"))
+    return parts.groupBy("gram").agg(F.min("before").alias("before"), F.sum("n").alias("n"))
 
 
 def _exploded(texts: DataFrame) -> DataFrame:
@@ -88,11 +96,14 @@ def score(docs: DataFrame) -> DataFrame:
     spaces = F.size(F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), "[\\x20\\x09-\\x0D]+"))
     # An upper bound will do here: an empty text counts as one word.
     total = texts.agg(F.sum(spaces)).first()[0] or 1
-    known = cut_lineage(_counted(texts).filter(F.col("n") >= total * LEAST_SHARE), "word-counts")
-    words = known.filter("before is null").select(F.col("gram").alias("word"), "n")
+    words = cut_lineage(_counted(texts).filter(F.col("n") >= total * LEAST_SHARE)
+                        .select(F.col("gram").alias("word"), "n"), "word-counts")
+    # A pair is at most as frequent as either of its words, so pairs with a rarer word need no count.
+    known = np.sort(words.select("word").toArrow().column("word").to_numpy().view(np.uint64))
+    pairs = _counted(texts, known) if len(known) else _counted(texts).limit(0)
     contexts = words.select(F.col("word").alias("before"), F.col("n").alias("of"))
-    pairs = (known.filter("before is not null").join(contexts, "before")
-             .select(F.col("gram").alias("pair"), F.log(F.col("n") / F.col("of")).alias("follows")))
+    pairs = cut_lineage(pairs.filter(F.col("n") >= total * LEAST_SHARE).join(contexts, "before")
+                        .select(F.col("gram").alias("pair"), F.log(F.col("n") / F.col("of")).alias("follows")), "pair-scores")
     alone = words.select("word", F.log(F.col("n") * BACKOFF / total).alias("alone"))
     # Both tables have at most 1 / LEAST_SHARE rows.
     scored = _exploded(texts).join(F.broadcast(pairs), "pair", "left").join(F.broadcast(alone), "word", "left")
