@@ -37,7 +37,7 @@ BEGINNINGS = (4, 5)  # bytes
 LEAST_SEEN, LEAST_RATIO = 5, 20.0
 # Uses of marked word beginnings from which a toxic text has grade 2 and 3.
 GRADE_STEPS = (6, 15)
-FIRST_CUT = 2.0
+FIRST_CUT = 3.0
 GRADES = 1 + len(GRADE_STEPS)
 EPOCHS, ALPHA, L1, CUT_RATE = 10, 0.3, 1.0, 0.1
 # From this probability of reaching it a grade is given; short texts have little room for evidence.
