@@ -24,12 +24,12 @@ def global_mean(train: DataFrame) -> DataFrame:
     return train.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n_train"))
 
 
-def mean_value(train: DataFrame) -> float:
-    """The global mean as a number (one aggregate, one scalar to the driver)."""
-    mu = train.agg(F.avg("rating")).collect()[0][0]
-    if mu is None:
-        raise ValueError("the training set is empty; no mean rating exists")
-    return float(mu)
+def mean_value(train: DataFrame) -> float | None:
+    """The global mean as a number (one aggregate, one scalar to the driver).
+
+    An empty training set has none; predictions made from it are null.
+    """
+    return train.agg(F.avg("rating").cast("double")).collect()[0][0]
 
 
 def item_stats(train: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def item_stats(train: DataFrame) -> DataFrame:
 
 def shrunk(sum_col: str, n_col: str, mu: float, lam: float):
     """``(sum - n * mu) / (n + lambda)``: a mean residual shrunk toward zero."""
-    return (F.col(sum_col) - F.col(n_col) * F.lit(mu)) / (F.col(n_col) + F.lit(float(lam)))
+    return (F.col(sum_col) - F.col(n_col) * F.lit(mu).cast("double")) / (F.col(n_col) + F.lit(float(lam)))
 
 
 def item_bias(train: DataFrame, mu: float, lam: float = 0.0) -> DataFrame:
@@ -102,7 +102,7 @@ def item_user_bias_table(model: BiasModel) -> DataFrame:
 def predict_biases(rows: DataFrame, model: BiasModel, use_user: bool = True) -> DataFrame:
     """Add ``prediction = mu + b_item (+ b_user)``; a missing effect gives null."""
     out = rows.join(model.items, "item_id", "left")
-    pred = F.lit(model.mu) + F.col("item_bias")
+    pred = F.lit(model.mu).cast("double") + F.col("item_bias")
     if use_user:
         out = out.join(model.users, "user_id", "left")
         pred = pred + F.col("user_bias")
@@ -135,9 +135,9 @@ def bias_leaderboard(train: DataFrame, test: DataFrame, item_lambda: float = 2.0
     scored = (test.select("user_id", "item_id", "rating")
               .join(items, "item_id", "left").join(users, "user_id", "left"))
     preds = {
-        1: F.lit(mu),
-        2: F.lit(mu) + F.col("_bi_item"),
-        3: F.lit(mu) + F.col("item_bias") + F.col("user_bias"),
+        1: F.lit(mu).cast("double"),
+        2: F.lit(mu).cast("double") + F.col("_bi_item"),
+        3: F.lit(mu).cast("double") + F.col("item_bias") + F.col("user_bias"),
     }
     aggs = [F.count(F.lit(1)).alias("n")]
     for step, p in preds.items():

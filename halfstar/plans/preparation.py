@@ -25,6 +25,8 @@ from halfstar.sources.tables import load_movie_lines, load_rating_lines, table_p
 
 SPLITS = ("development", "holdout")
 PREPARED_COLUMNS = ["user_id", "item_id", "rating", "rated_at", "title", "genres"]
+PREPARED_SCHEMA = ("user_id bigint, item_id bigint, rating double, rated_at timestamp_ntz, title string, genres string, "
+                   "split string")
 
 
 def one_per_pair(rows: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def load_or_prepare(spark: SparkSession, data_dir: str, split: str = "developmen
     root = root or prepared_root(spark, data_dir)
     if refresh or snapshots.latest_version(spark, root) is None:
         prepare_dataset(spark, data_dir, root)
-    return snapshots.read_split(spark, root, split).select(*PREPARED_COLUMNS)
+    return snapshots.read_split(spark, root, split, schema=PREPARED_SCHEMA).select(*PREPARED_COLUMNS)
 
 
 def write_snapshot(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:

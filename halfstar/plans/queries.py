@@ -59,8 +59,7 @@ def quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     marked = quarantine_op(load_ratings(spark, data_dir), D.catalog(spark, data_dir))
     root = state_path(spark, "quarantine", "ratings", fingerprint(table_path(data_dir, "ratings")))
-    snapshots.write_partitioned_snapshot(marked, root, split_col="status")
-    return snapshots.read_latest(spark, root).select(*marked.columns)
+    return snapshots.write_partitioned_snapshot(marked, root, split_col="status")
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +211,7 @@ def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of predicting the training mean for every test row."""
     train, test = D.train_test(spark, data_dir)
     mu = B.mean_value(train)
-    return B.score(test.withColumn("prediction", F.lit(mu)))
+    return B.score(test.withColumn("prediction", F.lit(mu).cast("double")))
 
 
 def item_bias(spark: SparkSession, data_dir: str) -> DataFrame:

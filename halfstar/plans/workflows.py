@@ -95,10 +95,10 @@ def select_model(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT,
         .withColumnRenamed("user_bias", "bu_plain")
     scored = test.select(*RATING_COLS).join(items, "item_id", "left").join(users_plain, "user_id", "left")
     effects = leaderboard(scored, [
-        ("Baseline model", F.lit(mu), None),
-        ("Movie effect", F.lit(mu) + F.col("bi_plain"), 0.0),
-        ("Movie effect, regularized", F.lit(mu) + F.col("bi_item"), tuned.item_lambda),
-        ("Movie and user effect", F.lit(mu) + F.col("bi_item") + F.col("bu_plain"), tuned.item_lambda),
+        ("Baseline model", F.lit(mu).cast("double"), None),
+        ("Movie effect", F.lit(mu).cast("double") + F.col("bi_plain"), 0.0),
+        ("Movie effect, regularized", F.lit(mu).cast("double") + F.col("bi_item"), tuned.item_lambda),
+        ("Movie and user effect", F.lit(mu).cast("double") + F.col("bi_item") + F.col("bu_plain"), tuned.item_lambda),
     ])
     shared = spark.createDataFrame(
         [(5, "Movie + user, regularized", tuned.shared_rmse, tuned.shared_lambda)], LEADERBOARD_SCHEMA)

@@ -32,7 +32,7 @@ def _member_lines_function(member: str, encoding: str):
                     if member not in archive.namelist():
                         continue
                     with archive.open(member) as raw:
-                        text = io.TextIOWrapper(raw, encoding=encoding, newline="")
+                        text = io.TextIOWrapper(raw, encoding=encoding, newline="\n")
                         numbers, lines = [], []
                         n = 0
                         for line in text:

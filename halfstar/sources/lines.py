@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.columns import on_half_star_grid
 
 SEPARATOR = "::"
-DIGITS = r"^[0-9]+$"
-NUMBER = r"^[0-9]+(\.[0-9]+)?$"
-# Seconds of 9999-12-31 23:59:59; larger stamps cannot be represented.
-MAX_EPOCH_SECONDS = 253402300799
+# \z is the very end; $ would also match before a last line break.
+DIGITS = r"^[0-9]+\z"
+NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# Timestamps count microseconds in 64 bits.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 10**6
 
 
 class Parsed(NamedTuple):
@@ -63,7 +64,7 @@ def parse_rating_lines(lines: DataFrame) -> Parsed:
     rating_text = field(2)
     rating = F.when(rating_text.rlike(NUMBER), rating_text.try_cast("double"))
     time_text = field(3)
-    seconds = F.when(time_text.rlike(DIGITS) & (F.length(time_text) <= 12), time_text.try_cast("bigint"))
+    seconds = _decimal_long(time_text)
     seconds = F.when(seconds <= MAX_EPOCH_SECONDS, seconds)
 
     typed = lines.select(

@@ -83,9 +83,12 @@ def write_partitioned_snapshot(df: DataFrame, root: str, split_col: str = "split
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def read_split(spark: SparkSession, root: str, split: str, split_col: str = "split") -> DataFrame | None:
-    """Rows of one split of the newest committed version, without the split column."""
-    df = read_latest(spark, root)
+def read_split(spark: SparkSession, root: str, split: str, split_col: str = "split", schema=None) -> DataFrame | None:
+    """Rows of one split of the newest committed version, without the split column.
+
+    An empty table has no file to take a schema from, so name it where that can be.
+    """
+    df = read_latest(spark, root, schema)
     if df is None:
         return None
     return df.filter(F.col(split_col) == split).drop(split_col)

@@ -187,3 +187,33 @@ def test_quarantine_restores_many_copies_in_chunks(spark, monkeypatch):
     out = cleaning.quarantine_ratings(rows, catalog)
     counts = {(r.status, r.reason, r.rating): r["count"] for r in out.groupBy("status", "reason", "rating").count().collect()}
     assert counts == {("accepted", None, 4.0): 1, ("rejected", "repeat", 4.0): 9, ("rejected", "repeat", 3.0): 4}
+
+
+def test_rating_lines_at_the_edges_of_the_format(spark):
+    # Made-up export lines: unusual but valid numbers, then line breaks inside a field.
+    lines = spark.createDataFrame([
+        (1, "f", 1, "7::10::.5::0000000000100"),
+        (2, "f", 2, "7::10::4.::1112486027000"),
+        (3, "f", 3, "7::10::5e-1::100\r"),
+        (4, "f", 4, "7::10::4::100\r\r"),
+        (5, "f", 5, "7::2\n::4::100"),
+        (6, "f", 6, "7::10::4::99999999999999999999"),
+    ], "line_id long, file string, line_no long, line string")
+    parsed = parse_rating_lines(lines)
+    good = {r.line_id: (r.rating, r.seconds) for r in parsed.rows.selectExpr(
+        "line_id", "rating", "timestampdiff(SECOND, timestamp_ntz'1970-01-01', rated_at) seconds").collect()}
+    assert good == {1: (0.5, 100), 2: (4.0, 1112486027000), 3: (0.5, 100)}
+    assert {r.line_id: r.reason for r in parsed.rejected.collect()} == {4: "bad_time", 5: "bad_item", 6: "bad_time"}
+
+
+def test_empty_and_single_ratings_give_null_errors(spark, tmp_path):
+    from halfstar.plans import queries as Q
+
+    schema = "user_id long, item_id long, rating double, rated_at timestamp_ntz"
+    for name, rows in (("none", []), ("one", [(1, 10, 4.0, None)])):
+        folder = str(tmp_path / name)
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/ratings.parquet")
+        spark.createDataFrame([(1, "10::A (2000)::Drama")], "line_id long, line string").write.parquet(f"{folder}/movie_lines.parquet")
+        assert Q.mean_model(spark, folder).first().rmse is None
+        assert [r.rmse for r in Q.bias_leaderboard(spark, folder).collect()] == [None] * 3
+        assert Q.quarantine_ratings(spark, folder).count() == len(rows)
