@@ -144,6 +144,13 @@ def _candidates(buckets: DataFrame, search: int) -> DataFrame:
             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node of ``edges`` (``u, v``) is tied to one other, which is tied to none."""
+    ends = edges.select("u", F.lit(1).alias("tied")).union(edges.select("v", F.lit(0)))
+    return ends.groupBy("u").agg(F.sum("tied").alias("ties"), F.min("tied").alias("least")).filter(
+        "ties > 1 or (ties = 1 and least = 0)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc_id, group_id`` of every end of ``links`` (``a, b``): the smallest id it is connected to.
 
@@ -151,8 +158,7 @@ def components(links: DataFrame) -> DataFrame:
     them, until all components are stars.
     """
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u != v").distinct(), "links")
-    mark = None
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
         large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -160,10 +166,7 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "u")
         edges = cut_lineage(small.select("u", F.col("m").alias("v"))
                             .union(small.filter("v != m").select(F.col("v"), "m")).distinct(), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == mark:
-            return edges.toDF("doc_id", "group_id").union(edges.select("v", "v").distinct())
-        mark = now
+    return edges.toDF("doc_id", "group_id").union(edges.select("v", "v").distinct())
 
 
 def _between_groups(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
