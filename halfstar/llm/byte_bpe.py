@@ -28,7 +28,7 @@ from halfstar.llm.words import slices
 
 # How these vocabularies split a text; each match is encoded by itself.
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 LEAF_BYTES = 16
 ID_BYTES = 4
 JOINED_AT_ONCE = 4096
