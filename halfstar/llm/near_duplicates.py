@@ -1,15 +1,15 @@
-"""Groups of near-duplicate documents by weighted minwise hashing.
+"""Groups of near-duplicate documents by minwise hashing.
 
 Two documents are near duplicates if they share at least ``SIMILARITY`` of
 their distinct five-word shingles. Groups are the connected components of that
 relation; each is named by its smallest document id.
 
-1. Every text gets a ProbMinHash signature. Each shingle is a Poisson process
-   with its count in the text as rate, whose arrivals fall on random places of
-   the signature; a place keeps the shingle that arrives first. Two signatures
-   agree in a place with the probability Jaccard similarity of their texts. A
-   shingle stops as soon as it can no longer be first anywhere, so long texts
-   cost little more than reading them.
+1. Every text gets a ProbMinHash signature. Each distinct shingle is a Poisson
+   process whose arrivals fall on random places of the signature; a place keeps
+   the shingle that arrives first. All have the same rate, however often they
+   occur in the text, so two signatures agree in a place with the similarity
+   that decides about a pair. A shingle stops as soon as it can no longer be
+   first anywhere, so long texts cost little more than reading them.
 2. Exact copies are folded into one representative first.
 3. Bands of the signature put representatives into buckets. Each bucket links
    its members to one of them, so a bucket of any size gives no more
@@ -46,17 +46,17 @@ PLACES = BANDS * ROWS
 ARRIVALS_AT_ONCE = 8
 
 
-def _shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each document: owner, hash and count."""
+def _shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each document: owner and hash."""
     codes, offsets = ngrams(hash_words(text), SHINGLE_WORDS)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     order = np.lexsort((codes, owner))
     codes, owner = codes[order], owner[order]
     first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]).astype(bool) | np.diff(owner, prepend=-1).astype(bool))
-    return owner[first], codes[first], np.diff(first, append=len(codes))
+    return owner[first], codes[first]
 
 
-def signatures(owner: np.ndarray, codes: np.ndarray, counts: np.ndarray, documents: int) -> np.ndarray:
+def signatures(owner: np.ndarray, codes: np.ndarray, documents: int) -> np.ndarray:
     """A row of ``PLACES`` shingle hashes for each document."""
     earliest = np.full((documents, PLACES), np.inf)
     kept = np.zeros(documents * PLACES, np.uint64)
@@ -66,7 +66,7 @@ def signatures(owner: np.ndarray, codes: np.ndarray, counts: np.ndarray, documen
         turn = np.arange(arrival + 1, arrival + at_once + 1, dtype=np.uint64)
         random = mix(codes[:, None] + turn * np.uint64(0xD1B54A32D192ED03))
         # The upper half of the bits gives the waiting time, the lower half the place.
-        waits = -np.log(((random >> np.uint64(32)) + 0.5) / 2**32) / counts[:, None]
+        waits = -np.log(((random >> np.uint64(32)) + 0.5) / 2**32)
         times = time[:, None] + np.cumsum(waits, axis=1)
         place = (owner[:, None] * PLACES + ((random & np.uint64(0xFFFFFFFF)) % np.uint64(PLACES)).astype(np.int64))
         place, when = place.ravel(), times.ravel()
@@ -76,7 +76,7 @@ def signatures(owner: np.ndarray, codes: np.ndarray, counts: np.ndarray, documen
         won = when == flat[place]
         kept[place[won]] = codes[better[won] // at_once]
         alive = times[:, -1] < earliest.max(axis=1)[owner]
-        owner, codes, counts, time = owner[alive], codes[alive], counts[alive], times[alive, -1]
+        owner, codes, time = owner[alive], codes[alive], times[alive, -1]
         arrival, at_once = arrival + at_once, ARRIVALS_AT_ONCE
     return kept.reshape(documents, PLACES)
 
@@ -93,9 +93,9 @@ def sign(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                owner, codes, counts = _shingles(part.column("text"))
+                owner, codes = _shingles(part.column("text"))
                 full = np.unique(owner)
-                bands = _bands(signatures(np.searchsorted(full, owner), codes, counts, len(full)))
+                bands = _bands(signatures(np.searchsorted(full, owner), codes, len(full)))
                 rows = part.take(pa.array(full))
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("copy"), lists], ["doc_id", "copy", "bands"])
@@ -109,7 +109,7 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                owner, codes, _ = _shingles(part.column("text"))
+                owner, codes = _shingles(part.column("text"))
                 short = (codes >> np.uint64(32)).astype("<u4")
                 ends = np.searchsorted(owner, np.arange(part.num_rows + 1))
                 packed = [np.unique(short[a:b]).tobytes() for a, b in zip(ends, ends[1:])]

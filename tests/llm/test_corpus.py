@@ -49,6 +49,15 @@ def test_near_duplicates_are_grouped_under_their_smallest_id(docs, empty):
     assert near_duplicates.group(empty).count() == 0
 
 
+def test_texts_that_repeat_a_line_are_near_duplicates_of_those_that_do_not(spark):
+    rows = []
+    for i in range(10):
+        text = " ".join(f"t{i}w{k}" for k in range(204))
+        rows += [(2 * i, text), (2 * i + 1, text + 40 * (" " + " ".join(f"t{i}line{k}" for k in range(12))))]
+    found = by_id(near_duplicates.group(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.group_id for i, r in found.items()} == {i: i - i % 2 for i in range(20)}
+
+
 def test_components_join_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 51)], "a long, b long")
     found = {r.doc_id: r.group_id for r in near_duplicates.components(links).collect()}
