@@ -12,12 +12,14 @@ relation; each is named by its smallest document id.
    first anywhere, so long texts cost little more than reading them.
 2. Exact copies are folded into one representative first.
 3. Bands of the signature put representatives into buckets. Each bucket links
-   its members to one of them, so a bucket of any size gives no more
-   candidates than it has members.
+   its members to the one with the smallest id, so a bucket of any size gives
+   no more candidates than it has members.
 4. Candidates are verified on their whole shingle sets.
 5. Links are contracted to components by joins and grouped minima.
-6. Buckets that still hold several components are searched again with other
-   members drawn to link to, until a search finds nothing new.
+6. In buckets that still hold several components, every member outside the
+   largest one is compared with all others, so no pair that shares a bucket is
+   left out. Large buckets are cut into blocks, and a task compares two blocks
+   at a time by a matrix product of their shingle sets.
 
 A text of fewer than five words is one shingle. A null text or one without
 words resembles nothing and is its own group. Rows that repeat an id are one
@@ -27,7 +29,6 @@ document; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 6
 PLACES = BANDS * ROWS
 ARRIVALS_AT_ONCE = 8
+# Bytes of shingle sets in a block, with so many added for each set, and cells of a matrix held at once.
+BLOCK_BYTES, SET_BYTES = 4_000_000, 2_000
+CELLS = 4_000_000
 
 
 def _shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,15 +137,10 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
 
 
-def _candidates(buckets: DataFrame, search: int) -> DataFrame:
-    """Pairs of each bucket's members with one of them: the smallest id at first, then one drawn by a hash."""
-    turn = F.xxhash64("bucket", "doc_id", F.lit(search)) if search else F.lit(0)
-    drawn = (buckets.groupBy("bucket")
-             .agg(F.min(F.struct(turn.alias("h"), "doc_id")).alias("m"),
-                  F.count("*").alias("n"))
-             .filter("n > 1").select("bucket", F.col("m.doc_id").alias("other")))
-    return (buckets.join(drawn, "bucket").filter("doc_id != other")
-            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """Pairs of each bucket's members with the smallest of them."""
+    least = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"))
+    return buckets.join(least, "bucket").filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -169,10 +168,66 @@ def components(links: DataFrame) -> DataFrame:
     return edges.toDF("doc_id", "group_id").union(edges.select("v", "v").distinct())
 
 
-def _between_groups(pairs: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The ``pairs`` whose ends are not in one group yet."""
-    sides = pairs.join(grouped.toDF("a", "ga"), "a", "left").join(grouped.toDF("b", "gb"), "b", "left")
-    return sides.filter("not coalesce(ga, a) <=> coalesce(gb, b)").select("a", "b")
+def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All similar pairs of a set numbered in ``left`` and one in ``right``."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # What only one set holds is in no intersection.
+    common = held > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    width, shared = max(CELLS // len(sets), 1), np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(common.sum()), width):
+        low, high = np.searchsorted(column, [start, start + width])
+        holds = np.zeros((len(sets), min(width, int(common.sum()) - start)), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        shared += holds[left] @ holds[right].T
+    x, y = np.nonzero(shared >= SIMILARITY * (sizes[left][:, None] + sizes[right] - shared))
+    return left[x], right[y]
+
+
+def _link_blocks(table: pa.Table) -> pa.Table:
+    """Links between the components that two blocks of a bucket hold: each to the smallest it is tied to."""
+    sets = [np.frombuffer(s.as_buffer(), "<u4") for s in table.column("shingles")]
+    left, right = (np.flatnonzero(table.column(side).to_numpy()) for side in ("is_left", "is_right"))
+    groups, member = np.unique(table.column("group_id").to_numpy(), return_inverse=True)
+    x, y = (member[side] for side in similar_pairs(sets, left, right))
+    least, before = np.arange(len(groups)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        np.minimum.at(least, x, before[y])
+        np.minimum.at(least, y, before[x])
+    tied = least != np.arange(len(groups))
+    return pa.table({"a": groups[least[tied]], "b": groups[tied]})
+
+
+def _links_left(buckets: DataFrame, grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b``: what ties the components (``grouped``) that share a bucket, from all pairs of their members."""
+    size = F.octet_length("shingles") + F.lit(float(SET_BYTES))
+    named = (buckets.join(grouped, "doc_id", "left").join(sets.select("doc_id", size.alias("size")), "doc_id")
+             .withColumn("group_id", F.coalesce("group_id", "doc_id")))
+    parts = named.groupBy("bucket", "group_id").agg(
+        F.sum("size").alias("size"), F.count("*").alias("n"),
+        *(F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"x{i}") for i in (0, 1)))
+    # Two members have been compared already.
+    mixed = parts.groupBy("bucket").agg(
+        F.max(F.struct("size", "group_id")).alias("largest"), F.sum("size").alias("size"), F.sum("n").alias("n"),
+        F.count("*").alias("groups"), F.bit_xor("x0").alias("x0"), F.bit_xor("x1").alias("x1")).filter("groups > 1 and n > 2")
+    # Buckets with the same members are searched once.
+    mixed = mixed.groupBy("n", "x0", "x1").agg(F.min(F.struct(
+        "bucket", F.col("largest.group_id").alias("main"),
+        F.ceil((F.col("size") - F.col("largest.size")) / BLOCK_BYTES).cast("int").alias("lefts"),
+        F.ceil(F.col("size") / BLOCK_BYTES).cast("int").alias("rights"))).alias("m")).select("m.*")
+    cells = F.expr("""if(lefts * rights = 1, array(struct(0 as i, 0 as j, group_id != main as is_left, true as is_right)), concat(
+        if(group_id != main, transform(sequence(0, rights - 1), j ->
+            struct(cast(pmod(xxhash64(doc_id), lefts) as int) as i, j as j, true as is_left, false as is_right)), array()),
+        transform(sequence(0, lefts - 1), i ->
+            struct(i as i, cast(pmod(xxhash64(doc_id), rights) as int) as j, false as is_left, true as is_right))))""")
+    placed = named.drop("size").join(mixed, "bucket").select("doc_id", "group_id", "bucket", F.explode(cells).alias("cell"))
+    return (placed.select("doc_id", "group_id", "bucket", "cell.*").join(sets, "doc_id").drop("doc_id")
+            .groupBy("bucket", "i", "j").applyInArrow(_link_blocks, "a bigint, b bigint"))
 
 
 def group(docs: DataFrame) -> DataFrame:
@@ -188,20 +243,11 @@ def group(docs: DataFrame) -> DataFrame:
     wanted = cut_lineage(buckets.select("doc_id").distinct(), "members")
     sets = cut_lineage(_shingle_sets(id_and_text(docs).join(wanted, "doc_id", "left_semi")), "shingles")
 
-    links, grouped, unsettled = None, None, buckets
-    for search in count():
-        pairs = _candidates(unsettled, search)
-        if grouped is not None:
-            pairs = _between_groups(pairs, grouped)
-        found = cut_lineage(_verified(pairs, sets), "verified")
-        if search and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        grouped = components(links)
-        named = buckets.join(grouped, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
-        mixed = (named.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
-                 .filter("low != high").select("bucket"))
-        unsettled = cut_lineage(buckets.join(mixed, "bucket"), "buckets")
+    links = cut_lineage(_verified(_candidates(buckets), sets), "verified")
+    grouped = components(links)
+    left = cut_lineage(_links_left(buckets, grouped, sets), "links-left")
+    if not left.isEmpty():
+        grouped = components(links.union(left))
     named = repeats.toDF("doc_id", "first").join(grouped.toDF("first", "group_id"), "first", "left") \
         .select("doc_id", F.coalesce("group_id", "first").alias("group_id"))
     known = grouped.union(named)

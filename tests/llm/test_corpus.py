@@ -58,6 +58,19 @@ def test_texts_that_repeat_a_line_are_near_duplicates_of_those_that_do_not(spark
     assert {i: r.group_id for i, r in found.items()} == {i: i - i % 2 for i in range(20)}
 
 
+def test_copies_that_resemble_only_their_original_are_one_group(spark, monkeypatch):
+    original = [f"word{i}" for i in range(300)]
+    rows = [(1000, " ".join(original))]
+    for i in range(400):
+        changed = {(i * 7 + k * 60 + i // 60 * k * 11) % 296 + 2 for k in range(5)}
+        rows.append((i, " ".join(f"new{i}" if k in changed else w for k, w in enumerate(original))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.group_id for r in near_duplicates.group(docs).collect()} == {0}
+    # The same in many small blocks.
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 100_000)
+    assert {r.group_id for r in near_duplicates.group(docs).collect()} == {0}
+
+
 def test_components_join_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 51)], "a long, b long")
     found = {r.doc_id: r.group_id for r in near_duplicates.components(links).collect()}
