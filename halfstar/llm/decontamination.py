@@ -1,16 +1,15 @@
 """Documents that hold test items, whole or edited.
 
-Runs of three words that are rare for their item are the seeds: a first pass
-counts in how many documents each of the items' runs occurs, and an item's
-seeds are those that occur about as seldom as its others do, so everyday
-phrases start no search while an item that has leaked a thousand times keeps
-its seeds. A second pass finds the seeds in every document and aligns item and
-surrounding passage word by word (Smith-Waterman). The score is the alignment's
-share of a perfect one, so changed, missing and added words lower it little.
-
-Both passes read each document once and shuffle only counts and findings. Test
-items are taken in blocks of about ``BLOCK_WORDS`` words, which bounds what is
-sent to the tasks however many items there are.
+Every run of three words that a document shares with an item is a seed, however
+many documents hold it. The passage around it is first held against a bound
+that no alignment can pass, from which of the item's words occur there at all;
+everyday phrases end here. What is left is aligned word by word
+(Smith-Waterman). The score is the alignment's share of a perfect one, so
+changed, missing and added words lower it little.
+
+Each document is read once for a block of items, and only findings leave the
+tasks. Test items are taken in blocks of about ``BLOCK_WORDS`` words, which
+bounds what is sent to the tasks however many items there are.
 
 Null or empty documents and items match nothing; an item of fewer than three
 words is one seed. Items that repeat are each reported; rows that repeat a
@@ -33,8 +32,7 @@ from halfstar.llm.words import hash_words, ngrams, slices
 
 SEED_WORDS = 3
 BLOCK_WORDS = 500_000
-# A run is a seed up to so many times the median number of documents of its item's runs, and a few more.
-SEED_RATIO, SEED_SLACK = 5, 20
+BOUNDED_AT_ONCE = 1_000_000
 LEAST_SCORE = 0.5
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
 FILTER_BITS = 20
@@ -75,25 +73,26 @@ def _hits(codes: np.ndarray, runs: np.ndarray, table: np.ndarray) -> np.ndarray:
     return at[runs[found] == codes[at]] if len(runs) else at[:0]
 
 
-def _document_counts(texts: DataFrame, runs: np.ndarray) -> dict[int, int]:
-    """In how many documents each of ``runs`` occurs."""
-    shared = texts.sparkSession.sparkContext.broadcast(runs)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value), np.int64)
-        table = _filter(shared.value)
-        for batch in batches:
-            for part in slices(batch):
-                codes, ends = ngrams(hash_words(part.column("text")), SEED_WORDS)
-                at = _hits(codes, shared.value, table)
-                owner = np.searchsorted(ends, at, side="right")
-                both = np.unique(np.stack([owner, np.searchsorted(shared.value, codes[at])]), axis=1)
-                total += np.bincount(both[1], minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["run", "n"])
+def best_possible(items: Items, chosen: np.ndarray, words: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """What the alignments of the ``chosen`` items with ``words[start:stop]`` can score at most.
 
-    counted = texts.mapInArrow(run, "run int, n bigint").groupBy("run").agg(F.sum("n"))
-    return {row[0]: row[1] for row in counted.collect()}
+    An item's word that does not occur in the passage costs as much as a gap,
+    and one that does gains a match at most.
+    """
+    sizes = items.offsets[chosen + 1] - items.offsets[chosen]
+    first = np.cumsum(sizes) - sizes
+    each = np.repeat(np.arange(len(chosen)), sizes)
+    target = items.words[np.arange(len(each)) - first[each] + items.offsets[chosen][each]]
+    known, number = np.unique(words, return_inverse=True)
+    places = np.sort(number * (len(words) + 1) + np.arange(len(words)))
+    at = np.minimum(np.searchsorted(known, target), len(known) - 1)
+    following = np.append(places, np.iinfo(np.int64).max)[np.searchsorted(places, at * (len(words) + 1) + start[each])]
+    there = (known[at] == target) & (following < at * (len(words) + 1) + stop[each])
+    # Each item's running sum begins at a 0 of its own, far below those of the items before.
+    begins = first + np.arange(len(chosen))
+    total = np.cumsum(np.insert(np.where(there, MATCH, max(MISMATCH, GAP)), first, 0.0))
+    below = np.repeat(np.arange(len(chosen)), sizes + 1) * (2.0 * MATCH * len(total))
+    return np.maximum.reduceat(total - below - np.minimum.accumulate(total - below), begins)
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
@@ -126,20 +125,24 @@ def _search(texts: DataFrame, items: Items) -> DataFrame:
         owner, begin = known.owner[entry], at[each] - known.place[entry]
         order = np.lexsort((begin, owner))
         owner, begin = owner[order], begin[order]
-        for item in np.unique(owner):
-            target = known.words[known.offsets[item]:known.offsets[item + 1]]
-            begins = begin[owner == item]
-            slack = len(target) // 2 + 2
-            # Seeds that place the item's first word near each other speak for one passage.
-            cuts = np.flatnonzero(np.diff(begins) > slack) + 1
-            found = [(0.0, 0)]
-            for group in np.split(begins, cuts):
-                start = max(int(group[0]) - slack, 0)
-                score, end = align(target, words[start:int(group[-1]) + len(target) + slack])
-                found.append((score / (MATCH * len(target)), start + end))
-            score, end = max(found)
+        size = np.diff(known.offsets)[owner]
+        slack = size // 2 + 2
+        # Seeds that place the item's first word near each other speak for one passage.
+        cuts = np.flatnonzero((np.diff(owner) > 0) | (np.diff(begin) > slack[1:])) + 1
+        first, last = np.append(0, cuts), np.append(cuts, len(owner)) - 1
+        item, size, slack = owner[first], size[first], slack[first]
+        start = np.maximum(begin[first] - slack, 0)
+        stop = np.minimum(begin[last] + size + slack, len(words))
+        parts = np.split(np.arange(len(item)), np.flatnonzero(np.diff(np.cumsum(size) // BOUNDED_AT_ONCE)) + 1)
+        bound = np.concatenate([best_possible(known, item[p], words, start[p], stop[p]) for p in parts])
+        found: dict[int, tuple[float, int]] = {}
+        for k in np.flatnonzero(bound >= LEAST_SCORE * MATCH * size).tolist():
+            i = int(item[k])
+            score, end = align(known.words[known.offsets[i]:known.offsets[i + 1]], words[start[k]:stop[k]])
+            found[i] = max(found.get(i, (0.0, 0)), (score / (MATCH * int(size[k])), int(start[k]) + end))
+        for i, (score, end) in found.items():
             if score >= LEAST_SCORE:
-                yield int(item), score, end
+                yield i, score, end
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _filter(shared.value.runs)
@@ -174,13 +177,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         table = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         if not table.num_rows:
             continue
-        known = _prepare(table)
-        runs = np.unique(known.runs)
-        counted = _document_counts(texts, runs)
-        n = np.array([counted.get(i, 0) for i in range(len(runs))])[np.searchsorted(runs, known.runs)]
-        usual = np.array([np.median(n[known.owner == i]) for i in range(len(known.ids))])
-        rare = n <= SEED_RATIO * usual[known.owner] + SEED_SLACK
-        found.append(_search(texts, known._replace(runs=known.runs[rare], owner=known.owner[rare], place=known.place[rare])))
+        found.append(_search(texts, _prepare(table)))
     if not found:
         return texts.limit(0).selectExpr("doc_id", "doc_id item_id", "0D score", "0L last_word")
     return reduce(DataFrame.union, found)

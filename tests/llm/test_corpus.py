@@ -87,6 +87,14 @@ def test_edited_benchmark_items_are_found(spark, docs, empty):
     assert decontamination.find_leaks(empty, items).count() == decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_an_edited_item_is_found_in_any_number_of_documents(spark):
+    item = [f"word{i}" for i in range(40)]
+    edited = " ".join("other" if i % 5 == 2 else w for i, w in enumerate(item))
+    copies = spark.createDataFrame([(i, f"before {i} {edited} after") for i in range(60)], "doc_id long, text string")
+    found = decontamination.find_leaks(copies, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.score for r in found} == dict.fromkeys(range(60), 0.7)
+
+
 def test_personal_data_is_found_and_masked(docs, empty):
     spans = {i: [(personal_data.KINDS[s[0]], s[1], s[2]) for s in r.spans] for i, r in by_id(personal_data.find(docs)).items()}
     text = TEXTS[9]
