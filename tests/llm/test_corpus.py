@@ -1,6 +1,7 @@
 """The corpus operators on small made-up texts, against plain Python or the libraries they must agree with."""
 
 import collections
+import math
 import os
 import re
 
@@ -132,6 +133,14 @@ def test_language_model_scores_common_pairs_higher(docs, empty):
     assert language_model.score(empty).count() == 0
 
 
+def test_language_model_keeps_rare_counts_of_a_large_corpus(spark):
+    rows = [(0, "x " * 3_000_000), (1, "a b"), (2, "a b"), (3, "a c")]
+    found = by_id(language_model.score(spark.createDataFrame(rows, "doc_id long, text string")))
+    first = math.log(0.4 * 3 / 3_000_006)
+    assert found[1].log_score == pytest.approx(first + math.log(2 / 3))
+    assert found[3].log_score == pytest.approx(first + math.log(1 / 3))
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     page = ("<html><head><title>T</title></head><body><nav><ul><li>Home<li>News</ul></nav><article><h1>A &amp; B</h1>{}"
             "<form>Search</form><div class='comments'><p>First!</p></div></article><aside>More</aside></body></html>")
