@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm import (byte_bpe, decontamination, language_model, near_duplicates, page_text,
-                          personal_data, quality_classifier, quality_rules, token_counts, toxicity)
+from halfstar.llm import (byte_bpe, decontamination, hard_negatives, language_model, near_duplicates, page_text,
+                          personal_data, quality_classifier, quality_rules, sequence_packing, token_alignment,
+                          token_counts, toxicity)
 from halfstar.llm.tables import load
 
 CONTEXT_TOKENS = 2048
@@ -90,3 +91,30 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable each document's words are, by counts over all documents."""
     return language_model.score(load(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and sentence-piece tokens correspond, and how common their links are."""
+    return token_alignment.align(load(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                 tokenizer_file("piece_bpe_32k.model"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings that are close to an anchor but have another label, for each of its closest ones with the same.
+
+    Every hundredth vector is an anchor. Every seventh label is moved on by one
+    first, so that some near vectors disagree with their neighbours.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = load(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), moved.alias("label"), hard_negatives.whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine(vectors, F.col("id") % 100 == 0)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048 tokens."""
+    pieces = sequence_packing.cut_documents(load(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), CONTEXT_TOKENS)
+    sized = pieces.select("doc_id", "piece", "start",
+                          (F.octet_length("token_ids") / sequence_packing.ID_BYTES).cast("long").alias("length"),
+                          F.crc32("token_ids").alias("ids_crc32"))
+    return sequence_packing.pack(sized, CONTEXT_TOKENS)
