@@ -29,6 +29,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +39,10 @@ from halfstar.llm.words import slices
 from halfstar.session import cut_lineage
 
 FREQUENT_SHARE = 4e-6
-REMEMBERED = 400_000
-COUNTED_AT_ONCE = 4_000_000
-ID_BITS = 32
+REMEMBERED = 150_000
+ALIGNED_AT_ONCE = 1_000_000
+LINK_BYTES = 1_000_000
+COUNTED_AT_ONCE = 1_000_000
 SUMMARY = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
 SUMMARY_SCHEMA = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string"
 
@@ -69,11 +71,32 @@ class Ragged:
         return self.values[np.arange(len(shift)) + shift], sizes
 
 
+def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Numbers in rows of the given sizes, as bytes."""
+    ends = np.append(0, np.cumsum(sizes) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def _unpack(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows, and how many each has."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).astype(np.int64), pc.binary_length(column).to_numpy() // kind.itemsize
+
+
+def _few_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows again in batches of a few megabytes of links; a longer document stands alone."""
+    for batch in batches:
+        for part in slices(batch, "plain", LINK_BYTES):
+            yield from slices(part, "pairs", LINK_BYTES)
+
+
 class Aligner:
     """Aligns texts and remembers how it aligned their words."""
 
     def __init__(self, first: str, second: str):
         self.first, self.second = plain_byte_level(first), sentence_pieces(second)
+        # An id takes two bytes if the vocabularies allow it, and a pair of ids twice that.
+        self.bits = 16 if max(len(self.first.tokens), len(self.second.tokens)) <= 1 << 16 else 32
+        self.id_type, self.pair_type = np.dtype(f"<u{self.bits // 8}"), np.dtype(f"<u{self.bits // 4}")
         # Of ids with the same bytes the last is the one in use; the others stand for single bytes.
         ids = {token: i for i, token in enumerate(self.second.tokens)}
         self.same = np.array([ids.get(token, -1) for token in self.first.tokens], dtype=np.int64)
@@ -122,7 +145,7 @@ class Aligner:
         self.groups += ["".join(ids[i:j])[:-1] for i, j in zip([0, *stops], stops)]
         self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, by_unit(closes), by_unit(slice(None)), ~good], axis=1)])
         self.plain.extend(link_a[plain], by_unit(plain))
-        self.pairs.extend((link_a[~plain] << ID_BITS) | link_b[~plain], by_unit(~plain))
+        self.pairs.extend((link_a[~plain] << self.bits) | link_b[~plain], by_unit(~plain))
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """For each text its counts, the digest of its groups, the ids in plain groups, and the other links' pairs."""
@@ -143,12 +166,11 @@ class Aligner:
                    for e, n, g in zip(ends.tolist(), sizes.tolist(), good.tolist())]
         text = np.repeat(np.arange(len(texts)), sizes)[np.repeat(good, sizes)]
         units = units[np.repeat(good, sizes)]
-        lists = []
-        for links, kind in ((self.plain, pa.int32()), (self.pairs, pa.int64())):
+        packed = []
+        for links, kind in ((self.plain, self.id_type), (self.pairs, self.pair_type)):
             values, n = links.take(units)
-            offsets = np.append(0, np.cumsum(np.bincount(text, n, len(texts)))).astype(np.int32)
-            lists.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind)))
-        return [*(pa.array(c) for c in counts[:, :4].T), pa.array(digests), *lists]
+            packed.append(_pack(values.astype(kind), np.bincount(text, n, len(texts)).astype(np.int64)))
+        return [*(pa.array(c) for c in counts[:, :4].T), pa.array(digests), *packed]
 
 
 @cache
@@ -158,18 +180,21 @@ def aligner(first: str, second: str) -> Aligner:
 
 
 def link(docs: DataFrame, first: str, second: str) -> DataFrame:
-    """Each document's counts, ``plain`` (first-side ids of its plain groups) and ``pairs`` (both ids of all other links in one number).
+    """Each document's counts, and its links as packed numbers.
+
+    ``plain`` has the first side's ids of plain groups, ``pairs`` both ids of
+    every other link in one number.
 
     ``first`` is the path of a byte-level ``tokenizers`` file, ``second`` that
     of a ``sentencepiece`` model; every executor must be able to open both.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=ALIGNED_AT_ONCE):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *aligner(first, second).align(part.column("text").to_pylist())], [*SUMMARY, "plain", "pairs"])
 
-    return id_and_text(docs).mapInArrow(run, f"{SUMMARY_SCHEMA}, plain array<int>, pairs array<bigint>")
+    return id_and_text(docs).mapInArrow(run, f"{SUMMARY_SCHEMA}, plain binary, pairs binary")
 
 
 def count_pairs(links: DataFrame, first: str, second: str) -> DataFrame:
@@ -179,29 +204,30 @@ def count_pairs(links: DataFrame, first: str, second: str) -> DataFrame:
     and ``is_best`` whether none of its second id's pairs has more links.
     """
     def rows(pairs: np.ndarray, n: np.ndarray, is_plain: bool = False) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n), pa.array(np.full(len(n), is_plain))], ["pair", "n", "is_plain"])
+        other = pairs & ((1 << aligner(first, second).bits) - 1)
+        return pa.RecordBatch.from_arrays(list(map(pa.array, (pairs, other, n, np.full(len(n), is_plain)))),
+                                          ["pair", "other", "n", "is_plain"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
-        same = aligner(first, second).same
-        plain, held = np.zeros(len(same), np.int64), []
-        for batch in batches:
-            plain += np.bincount(batch.column("plain").flatten().to_numpy(), minlength=len(same))
-            held.append(batch.column("pairs").flatten().to_numpy())
+        known = aligner(first, second)
+        plain, held = np.zeros(len(known.same), np.int64), []
+        for batch in _few_links(batches):
+            plain += np.bincount(_unpack(batch.column("plain"), known.id_type)[0], minlength=len(plain))
+            held.append(_unpack(batch.column("pairs"), known.pair_type)[0])
             if sum(map(len, held)) >= COUNTED_AT_ONCE:
                 yield rows(*np.unique(np.concatenate(held), return_counts=True))
                 held = []
         if held:
             yield rows(*np.unique(np.concatenate(held), return_counts=True))
         ids = np.flatnonzero(plain)
-        yield rows((ids << ID_BITS) | same[ids], plain[ids], True)
+        yield rows((ids << known.bits) | known.same[ids], plain[ids], True)
 
-    counts = cut_lineage(links.select("plain", "pairs").mapInArrow(run, "pair bigint, n bigint, is_plain boolean")
-                         .groupBy("pair").agg(F.sum("n").alias("n"), F.max("is_plain").alias("is_plain")), "pair-counts")
-    counts = counts.withColumn("second", F.col("pair").bitwiseAND((1 << ID_BITS) - 1))
+    counts = cut_lineage(links.select("plain", "pairs").mapInArrow(run, "pair bigint, other bigint, n bigint, is_plain boolean")
+                         .groupBy("pair", "other").agg(F.sum("n").alias("n"), F.max("is_plain").alias("is_plain")), "pair-counts")
     # One row for each id of the vocabulary.
-    best = counts.groupBy("second").agg(F.max("n").alias("most"))
-    return counts.join(F.broadcast(best), "second").select("pair", "n", "is_plain", (F.col("n") == F.col("most")).alias("is_best"))
+    best = counts.groupBy("other").agg(F.max("n").alias("most"))
+    return counts.join(F.broadcast(best), "other").select("pair", "n", "is_plain", (F.col("n") == F.col("most")).alias("is_best"))
 
 
 def _score(links: DataFrame, known: pa.Table, first: str, second: str) -> DataFrame:
@@ -211,15 +237,12 @@ def _score(links: DataFrame, known: pa.Table, first: str, second: str) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, is_best = shared.value
-        same = aligner(first, second).same
-        for batch in batches:
-            owner, codes = [], []
-            for name in ("plain", "pairs"):
-                column = batch.column(name)
-                owner.append(np.repeat(np.arange(batch.num_rows), column.value_lengths().to_numpy()))
-                codes.append(column.flatten().to_numpy().astype(np.int64))
-            codes[0] = (codes[0] << ID_BITS) | same[codes[0]]
-            owner, codes = np.concatenate(owner), np.concatenate(codes)
+        words = aligner(first, second)
+        for batch in _few_links(batches):
+            plain, n_plain = _unpack(batch.column("plain"), words.id_type)
+            others, n_others = _unpack(batch.column("pairs"), words.pair_type)
+            owner = np.concatenate([np.repeat(np.arange(batch.num_rows), sizes) for sizes in (n_plain, n_others)])
+            codes = np.append((plain << words.bits) | words.same[plain], others)
             at = np.minimum(np.searchsorted(pairs, codes), max(len(pairs) - 1, 0))
             found = pairs[at] == codes if len(pairs) else np.zeros(len(codes), bool)
             sums = [np.bincount(owner[found], v[at[found]], batch.num_rows).astype(np.int64) for v in (is_best, n)]
