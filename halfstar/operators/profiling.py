@@ -76,19 +76,15 @@ def rating_histogram(df: DataFrame) -> DataFrame:
     return df.groupBy("rating").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
-def title_histograms(enriched: DataFrame, patterns: Sequence[str] = DEFAULT_TITLE_PATTERNS) -> DataFrame:
+def title_histograms(ratings: DataFrame, catalog: DataFrame, patterns: Sequence[str] = DEFAULT_TITLE_PATTERNS) -> DataFrame:
     """Rating histograms pooled over all titles matching each pattern.
 
     A row counts once for every pattern its title matches; null titles match
-    nothing. Each pattern becomes one literal ``rlike`` so the match runs in
-    generated code, then a single aggregate counts ``(pattern, rating)``.
+    nothing. Patterns are matched once for each title of the catalog, and only
+    the movies found are joined to their ratings.
     """
     title = F.col("title")
     matched = F.array(*[F.when(title.rlike(p), F.lit(p)) for p in patterns])
-    return (enriched.select("rating", F.explode(F.filter(matched, lambda x: x.isNotNull())).alias("pattern"))
+    movies = catalog.select("item_id", F.explode(F.filter(matched, lambda x: x.isNotNull())).alias("pattern"))
+    return (ratings.select("item_id", "rating").join(movies, "item_id")
             .groupBy("pattern", "rating").agg(F.count(F.lit(1)).cast("long").alias("n")))
-
-
-def distinct_titles(enriched: DataFrame) -> DataFrame:
-    """Distinct ``(item_id, title)`` pairs; a null title is a value of its own."""
-    return enriched.select("item_id", "title").distinct()

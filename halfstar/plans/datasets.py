@@ -40,9 +40,8 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inner_split(spark: SparkSession, data_dir: str, p: str = INNER_P, seed: int = INNER_SEED) -> DataFrame:
-    """``user_id, item_id, rating, rated_at, split`` with split ``train``/``test``."""
-    v = valid(spark, data_dir)
-    return cut_lineage(holdout_drop_cold(stratified_split(v, p, seed)), "splits", ["split"])
+    """``user_id, item_id, rating, rated_at, split`` with split ``train``/``test``, without any holdout row."""
+    return cut_lineage(holdout_drop_cold(stratified_split(development(spark, data_dir), p, seed)), "splits", ["split"])
 
 
 def train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

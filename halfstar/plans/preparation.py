@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.columns import latest_rating_winner
-from halfstar.operators.cleaning import enrich_ratings
 from halfstar.operators.splitting import holdout_return_cold, stratified_split
 from halfstar.plans.datasets import OUTER_P, OUTER_SEED
 from halfstar.session import fingerprint, state_path
@@ -57,9 +56,9 @@ def prepare_rows(spark: SparkSession, data_dir: str, p: str = OUTER_P, seed: int
     good = read_rating_lines_job(spark, data_dir)
     catalog = parse_catalog_lines(load_movie_lines(spark, data_dir))
     snapshots.write_version(catalog.rejected, quarantine_root(spark, table_path(data_dir, "movie_lines"), "movie_lines"))
-    rows = enrich_ratings(one_per_pair(good), catalog.rows)
-    marked = holdout_return_cold(stratified_split(rows, p, seed))
-    return marked.select(*PREPARED_COLUMNS, "split")
+    marked = holdout_return_cold(stratified_split(one_per_pair(good), p, seed))
+    # Titles and genres come last, so that the split never carries them.
+    return marked.join(catalog.rows, "item_id", "left").select(*PREPARED_COLUMNS, "split")
 
 
 def prepared_root(spark: SparkSession, data_dir: str) -> str:

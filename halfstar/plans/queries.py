@@ -12,13 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.columns import MAIN_GENRES
+from halfstar.functions.columns import MAIN_GENRES, on_half_star_grid
+from halfstar.operators import backtests as BT
 from halfstar.operators import biases as B
 from halfstar.operators import factors as FA
 from halfstar.operators import genres as G
 from halfstar.operators import matrix as MX
 from halfstar.operators import profiling as P
 from halfstar.operators import tuning as TU
+from halfstar.operators.cleaning import anti_join_rows as anti_join_op
+from halfstar.operators.cleaning import enrich_ratings as enrich_op
 from halfstar.operators.cleaning import quarantine_ratings as quarantine_op
 from halfstar.operators.cleaning import validate_unique_pairs as validate_pairs_op
 from halfstar.operators.splitting import hash_sample
@@ -79,8 +82,7 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched valid ratings with the outer split, saved partitioned by split and read back."""
-    rows = D.enriched(spark, data_dir)
-    marked = return_cold_op(split_op(rows, D.OUTER_P, D.OUTER_SEED))
+    marked = D.outer_split(spark, data_dir).join(D.catalog(spark, data_dir), "item_id", "left")
     root = state_path(spark, "snapshots", fingerprint(data_dir.rstrip("/")))
     return PR.write_snapshot(spark, marked, root)
 
@@ -109,20 +111,29 @@ def holdout_return_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.outer_split(spark, data_dir).select(*RATING_COLS, "split")
 
 
+def anti_join_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings that the outer split returns to development: those with no equal row in the holdout."""
+    marked = split_op(D.valid(spark, data_dir), D.OUTER_P, D.OUTER_SEED)
+    catalog = D.catalog(spark, data_dir)
+    held_out = enrich_op(marked.filter("held_out"), catalog)
+    return anti_join_op(held_out, enrich_op(return_cold_op(marked).filter("split = 'holdout'"), catalog))
+
+
 def preview_sample(spark: SparkSession, data_dir: str, n: int = 7, seed: int = 1) -> DataFrame:
     """Exactly seven enriched ratings chosen by seeded hash, for a repeatable preview."""
-    return hash_sample(D.enriched(spark, data_dir), n, seed)
+    return enrich_op(hash_sample(D.valid(spark, data_dir), n, seed), D.catalog(spark, data_dir))
 
 
 def genre_sample(spark: SparkSession, data_dir: str, n: int = 50_000, seed: int = 1) -> DataFrame:
     """An exact, repeatable sample of 50,000 enriched ratings with the five genre flags."""
-    sample = hash_sample(D.enriched(spark, data_dir), n, seed)
+    sample = preview_sample(spark, data_dir, n, seed)
     return G.label_flags(sample).select(*RATING_COLS, "genres", *[f"genre_{g.lower()}" for g in MAIN_GENRES])
 
 
 def distinct_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (movie, title) pairs among the ratings; an unknown movie pairs with a null title."""
-    return P.distinct_titles(D.enriched(spark, data_dir))
+    rated = load_ratings(spark, data_dir).filter(on_half_star_grid("rating")).select("item_id").distinct()
+    return rated.join(D.catalog(spark, data_dir).select("item_id", "title"), "item_id", "left")
 
 
 # ---------------------------------------------------------------- profiles of the development set
@@ -171,7 +182,7 @@ def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_histograms(spark: SparkSession, data_dir: str,
                      patterns: Sequence[str] = P.DEFAULT_TITLE_PATTERNS) -> DataFrame:
     """Rating histograms pooled over all titles matching each pattern."""
-    return P.title_histograms(D.enriched_development(spark, data_dir), patterns)
+    return P.title_histograms(D.development(spark, data_dir), D.catalog(spark, data_dir), patterns)
 
 
 # ---------------------------------------------------------------- genres
@@ -284,6 +295,26 @@ def evaluate_holdout_biases(spark: SparkSession, data_dir: str, item_lambda: flo
         "Movie and user effect (regul., out of sample)"))
 
 
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well movie and user effects would have predicted each year's ratings from earlier years alone."""
+    return BT.backtest_by_year(load_ratings(spark, data_dir))
+
+
+def evaluate_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well genres stand in for the movie effect on movies that nobody has rated yet."""
+    return BT.evaluate_new_movies(D.development(spark, data_dir), D.catalog(spark, data_dir))
+
+
+def evaluate_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast predictions improve for members the model has never seen, as they rate more movies."""
+    return BT.evaluate_new_users(D.valid(spark, data_dir), parse_rating_lines(load_rating_lines(spark, data_dir)).rows)
+
+
+def evaluate_genre_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a model fitted on one genre's ratings predicts them better than the overall model."""
+    return BT.evaluate_genre_models(*D.train_test(spark, data_dir), D.catalog(spark, data_dir))
+
+
 # ---------------------------------------------------------------- the centred matrix and its factors
 
 
@@ -304,8 +335,8 @@ def double_center(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT)
     return _centred(spark, data_dir, m)
 
 
-def sparse_rows(spark: SparkSession, data_dir: str, m: int = 350) -> DataFrame:
-    """Sparse user rows of the centred matrix (support 350 by default, which may be empty)."""
+def sparse_rows(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT) -> DataFrame:
+    """Sparse user rows of the centred matrix."""
     return MX.sparse_rows(_centred(spark, data_dir, m))
 
 

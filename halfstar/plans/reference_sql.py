@@ -66,15 +66,6 @@ def split_ctes(source: str, p: str, seed: int, name: str = "marked") -> str:
   FROM {name}_ranked)"""
 
 
-INNER_CTES = f"""{VALID_CTE},
-{split_ctes('v', '0.35', 123, 'inner_marked')},
-train AS (SELECT user_id, item_id, rating, rated_at FROM inner_marked WHERE NOT held_out),
-test AS (SELECT user_id, item_id, rating, rated_at FROM inner_marked
-         WHERE held_out
-           AND item_id IN (SELECT item_id FROM train)
-           AND user_id IN (SELECT user_id FROM train)),
-mu AS (SELECT avg(rating) AS mu, count(*) AS n_train FROM train)"""
-
 OUTER_CTES = f"""{VALID_CTE},
 {split_ctes('v', '0.1', 1, 'outer_marked')},
 outer_rest AS (SELECT user_id, item_id, rating, rated_at FROM outer_marked WHERE NOT held_out),
@@ -89,6 +80,16 @@ outer_split AS (
 dev AS (SELECT user_id, item_id, rating, rated_at FROM outer_split WHERE split = 'development'),
 hold AS (SELECT user_id, item_id, rating, rated_at FROM outer_split WHERE split = 'holdout')"""
 
+# The inner split is drawn from the development rows, so the holdout never influences tuning.
+INNER_CTES = f"""{OUTER_CTES},
+{split_ctes('dev', '0.35', 123, 'inner_marked')},
+train AS (SELECT user_id, item_id, rating, rated_at FROM inner_marked WHERE NOT held_out),
+test AS (SELECT user_id, item_id, rating, rated_at FROM inner_marked
+         WHERE held_out
+           AND item_id IN (SELECT item_id FROM train)
+           AND user_id IN (SELECT user_id FROM train)),
+mu AS (SELECT avg(rating) AS mu, count(*) AS n_train FROM train)"""
+
 
 def _shrunk_biases(rows: str, lam_item: float, lam_user: float, prefix: str) -> str:
     return f"""{prefix}_bi AS (
@@ -430,7 +431,7 @@ SELECT user_id, item_id, rating FROM sup"""
 DOUBLE_CENTER_SQL = f"""WITH {_support(15)}
 SELECT user_id, item_id, value FROM centred"""
 
-SPARSE_ROWS_SQL = f"""WITH {_support(350)},
+SPARSE_ROWS_SQL = f"""WITH {_support(15)},
 idx AS (SELECT item_id, CAST(row_number() OVER (ORDER BY item_id) - 1 AS INTEGER) AS ix
         FROM (SELECT DISTINCT item_id FROM centred))
 SELECT c.user_id, list(i.ix ORDER BY i.ix) AS indices, list(c.value ORDER BY i.ix) AS "values",
@@ -438,6 +439,87 @@ SELECT c.user_id, list(i.ix ORDER BY i.ix) AS indices, list(c.value ORDER BY i.i
 FROM centred c JOIN idx i ON c.item_id = i.item_id
 GROUP BY c.user_id"""
 
+# ---------------------------------------------------------------- models on what they have not seen
+
+ANTI_JOIN_ROWS_SQL = f"""WITH {OUTER_CTES},
+{CATALOG_CTE},
+t AS (SELECT m.user_id, m.item_id, m.rating, m.rated_at, c.title, c.genres
+      FROM outer_marked m LEFT JOIN c USING (item_id) WHERE held_out)
+SELECT * FROM t WHERE (user_id, item_id) NOT IN (SELECT (user_id, item_id) FROM hold)"""
+
+# For every year the ratings of earlier years are reduced anew, so each year costs a pass of its own.
+BACKTEST_BY_YEAR_SQL = f"""WITH r AS (
+  SELECT *, year(rated_at) AS y FROM ratings
+  WHERE rating IN {HALF_STARS} AND rated_at IS NOT NULL AND rated_at <> TIMESTAMP '1970-01-01 00:00:00'),
+years AS (SELECT DISTINCT y AS yr FROM r),
+test AS (
+  SELECT y AS yr, user_id, item_id, rating FROM r
+  QUALIFY row_number() OVER (PARTITION BY y, user_id, item_id ORDER BY rated_at DESC, rating DESC) = 1),
+train AS (
+  SELECT yr, user_id, item_id, rating FROM years JOIN r ON r.y < years.yr
+  QUALIFY row_number() OVER (PARTITION BY yr, user_id, item_id ORDER BY rated_at DESC, rating DESC) = 1),
+mu AS (SELECT yr, avg(rating) AS mu, count(*) AS n FROM train GROUP BY yr),
+bi AS (SELECT yr, item_id, sum(rating - mu) / (count(*) + 2.0) AS b_i FROM train JOIN mu USING (yr) GROUP BY yr, item_id),
+bu AS (SELECT yr, user_id, sum(rating - mu - b_i) / (count(*) + 2.0) AS b_u
+       FROM train JOIN mu USING (yr) JOIN bi USING (yr, item_id) GROUP BY yr, user_id)
+SELECT CAST(yr AS INTEGER) AS year, CAST(coalesce(any_value(n), 0) AS BIGINT) AS n_train, count(*) AS n_test,
+       sqrt(avg(power(mu - rating, 2))) AS rmse_mean,
+       sqrt(avg(power(mu + coalesce(b_i, 0) + coalesce(b_u, 0) - rating, 2))) AS rmse
+FROM test LEFT JOIN mu USING (yr) LEFT JOIN bi USING (yr, item_id) LEFT JOIN bu USING (yr, user_id)
+GROUP BY yr"""
+
+EVALUATE_NEW_MOVIES_SQL = f"""WITH {OUTER_CTES},
+{CATALOG_CTE},
+movies AS (
+  SELECT item_id, [contains(genres, 'Action'), contains(genres, 'Adventure'), contains(genres, 'Comedy'),
+                   contains(genres, 'Drama'), contains(genres, 'Thriller')] AS flags,
+         row_number() OVER (ORDER BY md5('1:' || item_id), item_id) <= ceil(count(*) OVER () / 10.0) AS is_new
+  FROM c WHERE item_id IN (SELECT item_id FROM dev)),
+train AS (SELECT * FROM dev WHERE item_id NOT IN (SELECT item_id FROM movies WHERE is_new)),
+n_mu AS (SELECT avg(rating) AS mu FROM train),
+{_shrunk_biases('train', 2.0, 2.0, 'n')},
+g AS (SELECT flags, avg(b_i) AS g FROM movies JOIN n_bi USING (item_id) GROUP BY flags),
+scored AS (
+  SELECT d.rating, (SELECT mu FROM n_mu) AS mu, coalesce(b_u, 0) AS b_u, coalesce(g, 0) AS g
+  FROM dev d JOIN movies m ON m.item_id = d.item_id AND is_new
+  LEFT JOIN g USING (flags) LEFT JOIN n_bu u ON u.user_id = d.user_id)
+SELECT 1 AS step, 'Baseline model' AS method, sqrt(avg(power(mu - rating, 2))) AS rmse FROM scored
+UNION ALL SELECT 2, 'User effect', sqrt(avg(power(mu + b_u - rating, 2))) FROM scored
+UNION ALL SELECT 3, 'Genre and user effect', sqrt(avg(power(mu + g + b_u - rating, 2))) FROM scored"""
+
+EVALUATE_NEW_USERS_SQL = f"""WITH {VALID_CTE},
+{_RATING_LINE_FIELDS},
+n_mu AS (SELECT avg(rating) AS mu FROM v),
+{_shrunk_biases('v', 2.0, 2.0, 'n')},
+arriving AS (
+  SELECT user_id, item_id, rating, rated_at FROM good_lines WHERE user_id NOT IN (SELECT user_id FROM v)
+  QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) = 1),
+based AS (SELECT a.*, (SELECT mu FROM n_mu) + coalesce(b_i, 0) AS movie FROM arriving a LEFT JOIN n_bi USING (item_id)),
+known AS (
+  SELECT *, count(*) OVER w AS n_known, coalesce(sum(rating - movie) OVER w, 0) AS own FROM based
+  WINDOW w AS (PARTITION BY user_id ORDER BY rated_at, item_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT n_known, count(*) AS n, sqrt(avg(power(movie - rating, 2))) AS rmse_movie,
+       sqrt(avg(power(movie + own / (n_known + 2.0) - rating, 2))) AS rmse
+FROM known GROUP BY n_known"""
+
+EVALUATE_GENRE_MODELS_SQL = f"""WITH {_SHARED_2},
+{CATALOG_CTE},
+labels AS (
+  SELECT DISTINCT item_id, genre FROM (
+    SELECT item_id, regexp_replace(unnest(string_split(lower(genres), '|')), '^\\s+|\\s+$', '', 'g') AS genre FROM c)
+  WHERE genre <> ''),
+tr AS (SELECT genre, user_id, item_id, rating FROM train JOIN labels USING (item_id)),
+g_mu AS (SELECT genre, avg(rating) AS g_mu, count(*) AS n_train FROM tr GROUP BY genre),
+g_bi AS (SELECT genre, item_id, sum(rating - g_mu) / (count(*) + 2.0) AS g_bi FROM tr JOIN g_mu USING (genre) GROUP BY genre, item_id),
+g_bu AS (SELECT genre, user_id, sum(rating - g_mu - g_bi) / (count(*) + 2.0) AS g_bu
+         FROM tr JOIN g_mu USING (genre) JOIN g_bi USING (genre, item_id) GROUP BY genre, user_id)
+SELECT genre, any_value(n_train) AS n_train, count(*) AS n_test,
+       sqrt(avg(power((SELECT mu FROM mu) + b_i + b_u - rating, 2))) AS rmse_all,
+       sqrt(avg(power(g_mu + coalesce(g_bi, 0) + coalesce(g_bu, 0) - rating, 2))) AS rmse_genre
+FROM test JOIN labels USING (item_id) JOIN m_bi USING (item_id) JOIN m_bu USING (user_id) LEFT JOIN g_mu USING (genre)
+LEFT JOIN g_bi USING (genre, item_id) LEFT JOIN g_bu USING (genre, user_id)
+GROUP BY genre"""
+
 # Every job that has reference SQL, by job name.
 REFERENCE_SQL = {
     "read_ratings": READ_RATINGS_SQL,
@@ -481,4 +563,9 @@ REFERENCE_SQL = {
     "min_support_filter": MIN_SUPPORT_FILTER_SQL,
     "double_center": DOUBLE_CENTER_SQL,
     "sparse_rows": SPARSE_ROWS_SQL,
+    "anti_join_rows": ANTI_JOIN_ROWS_SQL,
+    "backtest_by_year": BACKTEST_BY_YEAR_SQL,
+    "evaluate_new_movies": EVALUATE_NEW_MOVIES_SQL,
+    "evaluate_new_users": EVALUATE_NEW_USERS_SQL,
+    "evaluate_genre_models": EVALUATE_GENRE_MODELS_SQL,
 }

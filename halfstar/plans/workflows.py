@@ -32,6 +32,7 @@ from halfstar.operators import matrix as MX
 from halfstar.operators import profiling as P
 from halfstar.operators import tuning as TU
 from halfstar.operators.cleaning import enrich_ratings
+from halfstar.operators.recommending import recommend
 from halfstar.operators.splitting import hash_sample, holdout_drop_cold, stratified_split
 from halfstar.plans import datasets as D
 from halfstar.session import cut_lineage
@@ -169,6 +170,19 @@ def evaluate_holdout(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPOR
     return _score_refit(hold, fit, ranks, True, ("(out of sample)", " (out of sample)", "out of sample", ", out of sample"))
 
 
+def recommend_movies(spark: SparkSession, data_dir: str, n: int = 10, m: int = DEFAULT_SUPPORT, k: int = 25) -> DataFrame:
+    """The ``n`` movies that each user hasn't rated and is predicted to rate highest by the refitted model."""
+    dev, hold, fit = refit(spark, data_dir, m, k)
+    catalog = D.catalog(spark, data_dir).select("item_id", "title")
+    nothing = F.array(*[F.lit(0.0)] * fit.factors.k).cast("array<double>")
+    users = fit.model.users.join(fit.factors.users, "user_id", "left").select(
+        "user_id", (F.lit(fit.mu) + F.col("user_bias")).alias("base"), F.coalesce("factors", nothing).alias("factors"))
+    items = fit.model.items.join(catalog, "item_id", "left_semi").join(FA.scaled_items(fit.factors), "item_id", "left").select(
+        "item_id", "item_bias", F.coalesce("vs", nothing).alias("factors"))
+    best = recommend(users, items, dev.select("user_id", "item_id").union(hold.select("user_id", "item_id")), n)
+    return best.join(catalog, "item_id").select("user_id", "rank", "item_id", "title", "prediction")
+
+
 def _section(df: DataFrame, section: str, label: Column, value: Column) -> DataFrame:
     return df.select(F.lit(section).alias("section"), label.cast("string").alias("label"),
                      value.cast("double").alias("value"))
@@ -184,8 +198,9 @@ def profile_report(spark: SparkSession, data_dir: str, sample_n: int = 50_000, t
     (``path|n`` and ``path|mean``) over the genre sample.
     """
     dev = D.development(spark, data_dir)
-    enriched = enrich_ratings(dev, D.catalog(spark, data_dir))
-    sample = G.label_flags(hash_sample(enriched, sample_n, 1))
+    catalog = D.catalog(spark, data_dir)
+    enriched = enrich_ratings(dev, catalog)
+    sample = G.label_flags(enrich_ratings(hash_sample(dev, sample_n, 1), catalog))
     parts = []
     shape = P.table_shape(enriched)
     parts += [_section(shape, "shape", F.lit(c), F.col(c)) for c in ("n_rows", "n_columns")]
@@ -198,7 +213,7 @@ def profile_report(spark: SparkSession, data_dir: str, sample_n: int = 50_000, t
     top_u = P.top_active(dev, "user_id", top_users)
     parts.append(_section(top_u, "top_users", F.concat_ws(":", "rank", "user_id"), F.col("n")))
     parts.append(_section(P.rating_histogram(dev), "rating_histogram", F.col("rating"), F.col("n")))
-    th = P.title_histograms(enriched)
+    th = P.title_histograms(dev, catalog)
     parts.append(_section(th, "title_histograms", F.concat_ws("|", "pattern", "rating"), F.col("n")))
     means = G.label_means(sample)
     parts += [_section(means, "label_means", F.lit(c), F.col(c)) for c in
