@@ -9,7 +9,7 @@
   rank-25 row is the headline).
 * ``profile_report`` profiles the development set in one job.
 
-The inner split here is taken from the development set, so the holdout never
+The inner split is taken from the development set, so the holdout never
 influences tuning. Every leaderboard is assembled from single-pass aggregates:
 one join of the scored rows to the effect and factor tables, one aggregate with
 a sum per model.
@@ -33,9 +33,8 @@ from halfstar.operators import profiling as P
 from halfstar.operators import tuning as TU
 from halfstar.operators.cleaning import enrich_ratings
 from halfstar.operators.recommending import recommend
-from halfstar.operators.splitting import hash_sample, holdout_drop_cold, stratified_split
+from halfstar.operators.splitting import hash_sample
 from halfstar.plans import datasets as D
-from halfstar.session import cut_lineage
 
 RATING_COLS = ["user_id", "item_id", "rating"]
 DEFAULT_SUPPORT = 15
@@ -61,12 +60,6 @@ def leaderboard(rows: DataFrame, models: Sequence[tuple[str, Column, float | Non
     return totals.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def _inner(dev: DataFrame) -> tuple[DataFrame, DataFrame]:
-    s = cut_lineage(holdout_drop_cold(stratified_split(dev.select(*RATING_COLS), D.INNER_P, D.INNER_SEED)),
-                    "splits", ["split"])
-    return (s.filter(F.col("split") == "train").drop("split"), s.filter(F.col("split") == "test").drop("split"))
-
-
 @dataclass(frozen=True)
 class Tuned:
     item_lambda: float
@@ -84,7 +77,7 @@ def tune_lambdas(train: DataFrame, test: DataFrame, mu: float) -> Tuned:
 def select_model(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT,
                  ranks: Sequence[int] = FA.TUNING_RANKS) -> DataFrame:
     """Fifteen-row leaderboard on the inner split of the development set."""
-    train, test = _inner(D.development(spark, data_dir))
+    train, test = D.train_test(spark, data_dir)
     mu = B.mean_value(train)
     tuned = tune_lambdas(train, test, mu)
 
@@ -130,7 +123,7 @@ class RefitModel:
 def refit(spark: SparkSession, data_dir: str, m: int = DEFAULT_SUPPORT, k_max: int = max(FA.FINAL_RANKS)) -> tuple[DataFrame, DataFrame, RefitModel]:
     """Tune the weights on the inner split, then refit everything on development."""
     dev, hold = D.development_holdout(spark, data_dir)
-    train, test = _inner(dev)
+    train, test = D.train_test(spark, data_dir)
     tuned = tune_lambdas(train, test, B.mean_value(train))
     mu = B.mean_value(dev)
     item_only = B.item_bias(dev, mu, tuned.item_lambda)
