@@ -153,6 +153,20 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert page_text.extract(pages.limit(0)).count() == 0
 
 
+def test_text_that_all_pages_of_a_host_share_is_no_main_text(spark):
+    # Made-up hosts: one with a menu in a plain element, one with two templates, one whose pages are copies.
+    plain = "<body><div>Home <a href='/'>News</a></div><div>{}</div>{}<div><p>All rights reserved</p></div></body>"
+    pages = {1: ("menu", plain.format("Real story A", "")), 2: ("menu", plain.format("Other story B", "<p>more<p>and more")),
+             3: ("menu", plain.format("Third story C", "<p>a little")), 4: ("menu", plain.format("Third story C", "<p>a little")),
+             5: ("two", "<body><article><p>In an article</p></article></body>"), 6: ("two", "<body><div><p>In none</p></div></body>"),
+             7: ("same", "<p>Only this"), 8: ("same", "<p>Only this"), 9: ("long", "<div><p>x</div><h2>y</h2>" * 20_000)}
+    rows = [(i, f"http://{host}.example/{i}", html, "clash", "clash") for i, (host, html) in pages.items()]
+    found = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string, host string, wrapper string"))
+    assert {r.page_id: r.text for r in found.collect()} == {
+        1: "Real story A", 2: "Other story B more and more", 3: "Third story C a little", 4: "Third story C a little",
+        5: "In an article", 6: "In none", 7: "Only this", 8: "Only this", 9: " ".join(["x y"] * 20_000)}
+
+
 def test_classifiers_learn_and_accept_odd_input(spark, docs, empty):
     # Made-up labelled rows; 'vile' stands for an insult.
     rows = [(i, f"a calm word number {i} and more of it", 0) for i in range(60)]
