@@ -8,7 +8,7 @@ document's first word, which follows none, its own share of all words times
 logarithms of counts, each taken as often as the document needs it.
 
 Counts of at least ``FREQUENT_SHARE`` of all words are sent to all tasks, which
-are two millions at most; so no word, however common, gathers rows in one
+are eight millions at most; so no word, however common, gathers rows in one
 place. All others meet the documents in an ordinary join. A count of one adds
 nothing, its logarithm being 0, and is not stored.
 
@@ -30,7 +30,7 @@ from halfstar.llm.words import Words, hash_words, mix, slices
 from halfstar.session import cut_lineage
 
 BACKOFF = 0.4
-FREQUENT_SHARE = 1e-6
+FREQUENT_SHARE = 2.5e-7
 COUNTED_AT_ONCE = 4_000_000
 START = np.uint64(1)
 
@@ -112,9 +112,8 @@ def _needed(texts: DataFrame, frequent: pa.Table, first_word: float) -> DataFram
 def score(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, log_score, mean_log_score`` of every document, by the model of all of them."""
     texts = id_and_text(docs)
-    spaces = F.size(F.split(F.btrim("text", F.lit(" \t\n\x0b\f\r")), "[\\x20\\x09-\\x0D]+"))
-    # An upper bound will do here: an empty text counts as one word.
-    total = texts.agg(F.sum(spaces)).first()[0] or 1
+    trimmed = F.btrim("text", F.lit(" \t\n\x0b\f\r"))
+    total = texts.agg(F.sum(F.when(trimmed != "", F.size(F.split(trimmed, "[\\x20\\x09-\\x0D]+"))).otherwise(0))).first()[0] or 1
     counts = cut_lineage(_counted(texts), "gram-counts")
     is_frequent = F.col("n") >= total * FREQUENT_SHARE
     needed = _needed(texts, counts.filter(is_frequent).toArrow(), float(np.log(BACKOFF / total)))

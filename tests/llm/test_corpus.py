@@ -134,11 +134,11 @@ def test_language_model_scores_common_pairs_higher(docs, empty):
 
 
 def test_language_model_keeps_rare_counts_of_a_large_corpus(spark):
-    rows = [(0, "x " * 3_000_000), (1, "a b"), (2, "a b"), (3, "a c")]
+    rows = [(0, "x " * 3_000_000), (1, "a b"), (2, "a b"), (3, "a c"), (4, ""), (5, None), (6, " \n")] + [(7 + i, "") for i in range(500)]
     found = by_id(language_model.score(spark.createDataFrame(rows, "doc_id long, text string")))
     first = math.log(0.4 * 3 / 3_000_006)
-    assert found[1].log_score == pytest.approx(first + math.log(2 / 3))
-    assert found[3].log_score == pytest.approx(first + math.log(1 / 3))
+    assert found[1].log_score == pytest.approx(first + math.log(2 / 3), rel=1e-9)
+    assert found[3].log_score == pytest.approx(first + math.log(1 / 3), rel=1e-9)
 
 
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
