@@ -1,18 +1,23 @@
 """Documents that hold test items, whole or edited.
 
-Every run of three words that a document shares with an item is a seed, however
-many documents hold it. The passage around it is first held against a bound
+Words are compared in lower case and without punctuation. Every test item has
+its pairs of neighbouring words counted over all documents, and the rarest are
+its seeds. A copy that scores enough shares at least a third of the item's
+pairs, less one, as long as words were added at no more than two thirds of its
+places. So it holds one of the rarest two thirds, and the others aren't needed.
+
+Where a document has a seed, the passage around it is first held against a bound
 that no alignment can pass, from which of the item's words occur there at all;
 everyday phrases end here. What is left is aligned word by word
 (Smith-Waterman). The score is the alignment's share of a perfect one, so
 changed, missing and added words lower it little.
 
-Each document is read once for a block of items, and only findings leave the
-tasks. Test items are taken in blocks of about ``BLOCK_WORDS`` words, which
+Each document is read twice for a block of items, to count and to search, and
+only counts and findings leave the tasks. Test items are taken in blocks of about ``BLOCK_WORDS`` words, which
 bounds what is sent to the tasks however many items there are.
 
-Null or empty documents and items match nothing; an item of fewer than three
-words is one seed. Items that repeat are each reported; rows that repeat a
+Null documents and items, and those without a letter or digit, match nothing;
+an item of one word is one seed. Items that repeat are each reported; rows that repeat a
 document are searched each; empty tables give an empty result.
 """
 
@@ -24,13 +29,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.tables import id_and_text
 from halfstar.llm.words import hash_words, ngrams, slices
 
-SEED_WORDS = 3
+SEED_WORDS = 2
 BLOCK_WORDS = 500_000
 BOUNDED_AT_ONCE = 1_000_000
 LEAST_SCORE = 0.5
@@ -39,7 +44,7 @@ FILTER_BITS = 20
 
 
 class Items(NamedTuple):
-    """A block of test items: ids, hashed words, and their runs sorted by hash."""
+    """A block of test items: ids, hashed words, and their seeds sorted by hash."""
 
     ids: np.ndarray
     words: np.ndarray
@@ -60,6 +65,11 @@ def _prepare(items: pa.Table) -> Items:
     return Items(items.column("item_id").to_numpy(), hashed.hashes, hashed.offsets, runs[order], owner[order], place[order])
 
 
+def _plain(text: Column | str) -> Column:
+    """Only letters and digits, in lower case, with white space for all else."""
+    return F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}\s]+", " "))
+
+
 def _filter(runs: np.ndarray) -> np.ndarray:
     """A small table that says for most other hashes at once that they are not among ``runs``."""
     table = np.zeros(1 << FILTER_BITS, bool)
@@ -73,6 +83,37 @@ def _hits(codes: np.ndarray, runs: np.ndarray, table: np.ndarray) -> np.ndarray:
     return at[runs[found] == codes[at]] if len(runs) else at[:0]
 
 
+def _occurrences(texts: DataFrame, runs: np.ndarray) -> np.ndarray:
+    """How often each of the sorted ``runs`` occurs in all documents."""
+    shared = texts.sparkSession.sparkContext.broadcast(runs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        table, times = _filter(known), np.zeros(len(known), np.int64)
+        for batch in batches:
+            for part in slices(batch):
+                codes, _ = ngrams(hash_words(part.column("text")), SEED_WORDS)
+                times += np.bincount(np.searchsorted(known, codes[_hits(codes, known, table)]), minlength=len(known))
+        there = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(times[there])], ["run", "n"])
+
+    counted = texts.select("text").mapInArrow(run, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    times = np.zeros(len(runs), np.int64)
+    times[counted.column("run").to_numpy()] = counted.column("n").to_numpy()
+    return times
+
+
+def _with_rare_seeds(items: Items, texts: DataFrame) -> Items:
+    """Keep of each item's runs the rarest, as many as a copy can't do without."""
+    runs, number = np.unique(items.runs, return_inverse=True)
+    order = np.lexsort((items.place, _occurrences(texts, runs)[number], items.owner))
+    owner = items.owner[order]
+    rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    words = np.diff(items.offsets)[owner]
+    kept = np.sort(order[rank < words - np.maximum(words // 3 - 1, 1) + 1])
+    return items._replace(runs=items.runs[kept], owner=items.owner[kept], place=items.place[kept])
+
+
 def best_possible(items: Items, chosen: np.ndarray, words: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """What the alignments of the ``chosen`` items with ``words[start:stop]`` can score at most.
 
@@ -166,10 +207,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, score, last_word``: every document and test item that it holds.
 
     ``score`` is from ``LEAST_SCORE`` to 1 (word for word); ``last_word`` is the
-    place of the passage's last aligned word in the document.
+    place of the passage's last aligned word among the document's, without punctuation.
     """
-    texts = id_and_text(docs)
-    items = id_and_text(benchmark, "item_id").filter("item_id is not null and text rlike '[^ \\\\t-\\\\r]'")
+    texts = id_and_text(docs).withColumn("text", _plain("text"))
+    items = id_and_text(benchmark, "item_id").withColumn("text", _plain("text")).filter(
+        "item_id is not null and text rlike '[^ \\\\t-\\\\r]'")
     size = items.agg(F.sum(F.size(F.split("text", "\\s+")))).first()[0] or 0
     blocks = size // BLOCK_WORDS + 1
     found = []
@@ -177,7 +219,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         table = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         if not table.num_rows:
             continue
-        found.append(_search(texts, _prepare(table)))
+        found.append(_search(texts, _with_rare_seeds(_prepare(table), texts)))
     if not found:
         return texts.limit(0).selectExpr("doc_id", "doc_id item_id", "0D score", "0L last_word")
     return reduce(DataFrame.union, found)

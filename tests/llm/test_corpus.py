@@ -3,6 +3,7 @@
 import collections
 import math
 import os
+import random
 import re
 
 import pytest
@@ -96,6 +97,33 @@ def test_an_edited_item_is_found_in_any_number_of_documents(spark):
     assert {r.doc_id: r.score for r in found} == dict.fromkeys(range(60), 0.7)
 
 
+def aligned_share(item, text):
+    """Smith-Waterman by the book: the best local alignment's share of a perfect one."""
+    item, text = ([w for w in re.split(r"[\W_]+", t.lower()) if w] for t in (item, text))
+    above, best = [0.0] * (len(text) + 1), 0.0
+    for word in item:
+        row = [0.0]
+        for j, other in enumerate(text):
+            row.append(max(0.0, above[j] + (1 if word == other else -0.5), above[j + 1] - 0.5, row[j] - 0.5))
+        above, best = row, max(best, *row)
+    return best / len(item)
+
+
+def test_leaks_equal_plain_alignment_of_every_pair(spark):
+    # Made-up items and edited copies of them, among common words that all share.
+    draw = random.Random(1)
+    items = [[draw.choice(["the", "of", "and", f"w{draw.randrange(300)}"]) for _ in range(40)] for _ in range(8)]
+    copies = [lambda w: " ".join(w).upper(), ", ".join, lambda w: " ".join("new" if i % 3 == 2 else x for i, x in enumerate(w)),
+              lambda w: " ".join(x for i, x in enumerate(w) if i % 5), lambda w: " extra ".join(" ".join(w[i:i + 2]) for i in range(0, 40, 2)),
+              lambda w: " ".join(w[:18]), lambda w: " ".join(w[::-1])]
+    texts = [" ".join(draw.choices(["the", "of", "and", "so"], k=30)) + " " + edit(w) + " the end of it" for w in items for edit in copies]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    shares = {(d, i): aligned_share(" ".join(w), text) for d, text in enumerate(texts) for i, w in enumerate(items)}
+    assert {(r.doc_id, r.item_id): r.score for r in found.collect()} == {k: v for k, v in shares.items() if v >= 0.5}
+    assert all(shares[7 * i + k, i] >= 0.5 for i in range(8) for k in range(5))
+
+
 def test_personal_data_is_found_and_masked(docs, empty):
     spans = {i: [(personal_data.KINDS[s[0]], s[1], s[2]) for s in r.spans] for i, r in by_id(personal_data.find(docs)).items()}
     text = TEXTS[9]
