@@ -1,20 +1,25 @@
 """Groups of near-duplicate documents by minwise hashing.
 
 Two documents are near duplicates if they share at least ``SIMILARITY`` of
-their distinct five-word shingles. Groups are the connected components of that
-relation; each is named by its smallest document id.
+their five-word shingles, either weighted by how often they occur or each
+counted once. So neither a line that one of them repeats parts two documents,
+nor a few new words in two that consist of the same repeated line. Groups are
+the connected components of that relation; each is named by its smallest
+document id.
 
 1. Every text gets a ProbMinHash signature. Each distinct shingle is a Poisson
-   process whose arrivals fall on random places of the signature; a place keeps
-   the shingle that arrives first. All have the same rate, however often they
-   occur in the text, so two signatures agree in a place with the similarity
-   that decides about a pair. A shingle stops as soon as it can no longer be
-   first anywhere, so long texts cost little more than reading them.
+   process whose arrivals fall on random places of the signature; its rate is
+   its weight, and a place keeps the shingle that arrives first. Two signatures
+   agree in a place with the texts' probability Jaccard similarity, which is
+   never below the weighted one that decides about a pair. A shingle stops as
+   soon as it can no longer be first anywhere, so long texts cost little more
+   than reading them. A text that repeats shingles gets a second signature, in
+   which all weights are one.
 2. Exact copies are folded into one representative first.
 3. Bands of the signature put representatives into buckets. Each bucket links
    its members to the one with the smallest id, so a bucket of any size gives
    no more candidates than it has members.
-4. Candidates are verified on their whole shingle sets.
+4. Candidates are verified on all their shingles.
 5. Links are contracted to components by joins and grouped minima.
 6. In buckets that still hold several components, every member outside the
    largest one is compared with all others, so no pair that shares a bucket is
@@ -50,17 +55,17 @@ BLOCK_BYTES, SET_BYTES = 4_000_000, 2_000
 CELLS = 4_000_000
 
 
-def _shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each document: owner and hash."""
+def _shingles(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of each document: owner, hash, and how often they occur."""
     codes, offsets = ngrams(hash_words(text), SHINGLE_WORDS)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     order = np.lexsort((codes, owner))
     codes, owner = codes[order], owner[order]
     first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]).astype(bool) | np.diff(owner, prepend=-1).astype(bool))
-    return owner[first], codes[first]
+    return owner[first], codes[first], np.diff(first, append=len(codes))
 
 
-def signatures(owner: np.ndarray, codes: np.ndarray, documents: int) -> np.ndarray:
+def signatures(owner: np.ndarray, codes: np.ndarray, weights: np.ndarray, documents: int) -> np.ndarray:
     """A row of ``PLACES`` shingle hashes for each document."""
     earliest = np.full((documents, PLACES), np.inf)
     kept = np.zeros(documents * PLACES, np.uint64)
@@ -70,7 +75,7 @@ def signatures(owner: np.ndarray, codes: np.ndarray, documents: int) -> np.ndarr
         turn = np.arange(arrival + 1, arrival + at_once + 1, dtype=np.uint64)
         random = mix(codes[:, None] + turn * np.uint64(0xD1B54A32D192ED03))
         # The upper half of the bits gives the waiting time, the lower half the place.
-        waits = -np.log(((random >> np.uint64(32)) + 0.5) / 2**32)
+        waits = -np.log(((random >> np.uint64(32)) + 0.5) / 2**32) / weights[:, None]
         times = time[:, None] + np.cumsum(waits, axis=1)
         place = (owner[:, None] * PLACES + ((random & np.uint64(0xFFFFFFFF)) % np.uint64(PLACES)).astype(np.int64))
         place, when = place.ravel(), times.ravel()
@@ -80,7 +85,7 @@ def signatures(owner: np.ndarray, codes: np.ndarray, documents: int) -> np.ndarr
         won = when == flat[place]
         kept[place[won]] = codes[better[won] // at_once]
         alive = times[:, -1] < earliest.max(axis=1)[owner]
-        owner, codes, time = owner[alive], codes[alive], times[alive, -1]
+        owner, codes, weights, time = owner[alive], codes[alive], weights[alive], times[alive, -1]
         arrival, at_once = arrival + at_once, ARRIVALS_AT_ONCE
     return kept.reshape(documents, PLACES)
 
@@ -97,11 +102,20 @@ def sign(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                owner, codes = _shingles(part.column("text"))
-                full = np.unique(owner)
-                bands = _bands(signatures(np.searchsorted(full, owner), codes, len(full)))
+                owner, codes, times = _shingles(part.column("text"))
+                full, owner = np.unique(owner, return_inverse=True)
+                bands = _bands(signatures(owner, codes, times, len(full)))
+                repeats = np.unique(owner[times > 1])
+                chosen = np.isin(owner, repeats)
+                once = _bands(signatures(np.searchsorted(repeats, owner[chosen]), codes[chosen], np.ones(chosen.sum()), len(repeats)))
+                # The second signature adds the bands in which it differs.
+                other, band = np.nonzero(once != bands[repeats])
+                place = np.concatenate([np.repeat(np.arange(len(full)), BANDS), repeats[other]])
+                order = np.argsort(place, kind="stable")
+                ends = np.searchsorted(place[order], np.arange(len(full) + 1))
+                found = np.concatenate([bands.ravel(), once[other, band]])[order]
                 rows = part.take(pa.array(full))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("copy"), lists], ["doc_id", "copy", "bands"])
 
     texts = id_and_text(docs).withColumn("copy", F.unhex(F.md5("text")))
@@ -109,32 +123,48 @@ def sign(docs: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, shingles``: the sorted distinct shingles as packed 32-bit hashes."""
+    """``doc_id, shingles, again``: sorted 32-bit hashes of the distinct shingles, and of each further occurrence."""
+    def packed(owner: np.ndarray, codes: np.ndarray, documents: int) -> pa.Array:
+        short, ends = (codes >> np.uint64(32)).astype("<u4"), np.searchsorted(owner, np.arange(documents + 1))
+        return pa.array([np.unique(short[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                owner, codes = _shingles(part.column("text"))
-                short = (codes >> np.uint64(32)).astype("<u4")
-                ends = np.searchsorted(owner, np.arange(part.num_rows + 1))
-                packed = [np.unique(short[a:b]).tobytes() for a, b in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "shingles"])
+                owner, codes, times = _shingles(part.column("text"))
+                further = np.repeat(np.arange(len(codes)), times - 1)
+                turn = np.arange(len(further)) - np.searchsorted(further, further) + 1
+                again = mix(codes[further] + turn.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), packed(owner, codes, part.num_rows), packed(owner[further], again, part.num_rows)],
+                    ["doc_id", "shingles", "again"])
+
+    return docs.mapInArrow(run, "doc_id bigint, shingles binary, again binary")
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.frombuffer(s.as_buffer(), "<u4") for s in column]
 
-    return docs.mapInArrow(run, "doc_id bigint, shingles binary")
+
+def _are_similar(shared: np.ndarray, again: np.ndarray, sizes: np.ndarray, sizes_again: np.ndarray) -> np.ndarray:
+    """Whether enough is shared of the distinct shingles or of all; sizes are those of both sides together."""
+    return (shared >= SIMILARITY * (sizes - shared)) | (shared + again >= SIMILARITY * (sizes + sizes_again - shared - again))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose shingle sets are similar enough."""
+    """The ``pairs`` (``a, b``) that are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                left, right = (np.frombuffer(s.as_buffer(), "<u4") for s in (x, y))
-                shared = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(shared >= SIMILARITY * (len(left) + len(right) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            counts = []
+            for left, right in (("x", "y"), ("x_again", "y_again")):
+                both = list(zip(_unpacked(batch.column(left)), _unpacked(batch.column(right))))
+                counts.append((np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in both], np.int64),
+                               np.array([len(x) + len(y) for x, y in both], np.int64)))
+            (shared, sizes), (again, sizes_again) = counts
+            yield batch.select(["a", "b"]).filter(pa.array(_are_similar(shared, again, sizes, sizes_again), pa.bool_()))
 
-    both = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a bigint, b bigint")
+    both = pairs.join(sets.toDF("a", "x", "x_again"), "a").join(sets.toDF("b", "y", "y_again"), "b")
+    return both.select("a", "b", "x", "y", "x_again", "y_again").mapInArrow(run, "a bigint, b bigint")
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
@@ -168,8 +198,8 @@ def components(links: DataFrame) -> DataFrame:
     return edges.toDF("doc_id", "group_id").union(edges.select("v", "v").distinct())
 
 
-def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All similar pairs of a set numbered in ``left`` and one in ``right``."""
+def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each set numbered in ``left`` shares with each in ``right``, and the sizes of both together."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -184,16 +214,23 @@ def similar_pairs(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -
         holds = np.zeros((len(sets), min(width, int(common.sum()) - start)), np.float32)
         holds[owner[low:high], column[low:high] - start] = 1
         shared += holds[left] @ holds[right].T
-    x, y = np.nonzero(shared >= SIMILARITY * (sizes[left][:, None] + sizes[right] - shared))
+    return shared, sizes[left][:, None] + sizes[right]
+
+
+def similar_pairs(sets: list[np.ndarray], again: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All similar pairs of a document numbered in ``left`` and one in ``right``."""
+    shared, sizes = _overlaps(sets, left, right)
+    shared_again, sizes_again = _overlaps(again, left, right)
+    x, y = np.nonzero(_are_similar(shared, shared_again, sizes, sizes_again))
     return left[x], right[y]
 
 
 def _link_blocks(table: pa.Table) -> pa.Table:
     """Links between the components that two blocks of a bucket hold: each to the smallest it is tied to."""
-    sets = [np.frombuffer(s.as_buffer(), "<u4") for s in table.column("shingles")]
+    sets, again = _unpacked(table.column("shingles")), _unpacked(table.column("again"))
     left, right = (np.flatnonzero(table.column(side).to_numpy()) for side in ("is_left", "is_right"))
     groups, member = np.unique(table.column("group_id").to_numpy(), return_inverse=True)
-    x, y = (member[side] for side in similar_pairs(sets, left, right))
+    x, y = (member[side] for side in similar_pairs(sets, again, left, right))
     least, before = np.arange(len(groups)), None
     while before is None or (least != before).any():
         before = least.copy()
@@ -205,7 +242,7 @@ def _link_blocks(table: pa.Table) -> pa.Table:
 
 def _links_left(buckets: DataFrame, grouped: DataFrame, sets: DataFrame) -> DataFrame:
     """``a, b``: what ties the components (``grouped``) that share a bucket, from all pairs of their members."""
-    size = F.octet_length("shingles") + F.lit(float(SET_BYTES))
+    size = F.octet_length("shingles") + F.octet_length("again") + F.lit(float(SET_BYTES))
     named = (buckets.join(grouped, "doc_id", "left").join(sets.select("doc_id", size.alias("size")), "doc_id")
              .withColumn("group_id", F.coalesce("group_id", "doc_id")))
     parts = named.groupBy("bucket", "group_id").agg(

@@ -73,6 +73,27 @@ def test_copies_that_resemble_only_their_original_are_one_group(spark, monkeypat
     assert {r.group_id for r in near_duplicates.group(docs).collect()} == {0}
 
 
+def test_groups_equal_those_of_all_similar_pairs(spark):
+    # Made-up texts: some repeat a line many times, and each has copies with more and more words changed.
+    draw, texts = random.Random(2), []
+    for i in range(12):
+        line = [f"t{i}line{k}" for k in range(12)]
+        words = line * draw.choice([0, 0, 20, 60]) + [f"t{i}w{k}" for k in range(draw.choice([40, 150]))]
+        for changed in (0, 1, 2, 4, 9):
+            new = set(draw.sample(range(len(words)), changed))
+            texts.append(" ".join(f"new{len(texts)}" if k in new else w for k, w in enumerate(words)))
+        texts.append(" ".join(line * 40 + [f"other{i}w{k}" for k in range(40)]))
+    bags = [collections.Counter(tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)) for t in texts]
+    least = list(range(len(texts)))
+    for a, x in enumerate(bags):
+        for b, y in enumerate(bags[:a]):
+            if len(x.keys() & y.keys()) >= 0.8 * len(x.keys() | y.keys()) or (x & y).total() >= 0.8 * (x | y).total():
+                old, new = max(least[a], least[b]), min(least[a], least[b])
+                least = [new if g == old else g for g in least]
+    found = near_duplicates.group(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.group_id for r in found.collect()} == dict(enumerate(least))
+
+
 def test_components_join_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 51)], "a long, b long")
     found = {r.doc_id: r.group_id for r in near_duplicates.components(links).collect()}
