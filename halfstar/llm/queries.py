@@ -65,8 +65,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     found = personal_data.find(load(spark, data_dir, "documents"))
     base = F.filter("spans", lambda s: s["strict"])
-    counts = [F.size(F.filter(base, lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(personal_data.KINDS)]
+
+    def count(number: int) -> Column:
+        # A second parameter of the lambda would receive each span's position.
+        return F.size(F.filter(base, lambda s: s["kind"] == number)).cast("long")
+
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 

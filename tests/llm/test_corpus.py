@@ -9,7 +9,7 @@ import re
 import pytest
 
 from halfstar.llm import (byte_bpe, decontamination, language_model, near_duplicates, page_text, personal_data,
-                          quality_classifier, quality_rules, token_counts, toxicity)
+                          quality_classifier, quality_rules, queries, token_counts, toxicity)
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 STORY = " ".join(f"word{i}" for i in range(120))
@@ -156,6 +156,16 @@ def test_personal_data_is_found_and_masked(docs, empty):
     assert personal_data.find(empty).count() == personal_data.mask(empty).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up addresses and numbers; the counts differ, so none can stand for another.
+    texts = {1: "a@b.example, c@d.example and e@f.example", 2: "10.0.0.1 then 10.0.0.2", 3: "4111 1111 1111 1111",
+             4: "+1 802 555 9869 or x@y.example", 5: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = by_id(queries.personal_data_spans(spark, str(tmp_path)))
+    assert {i: (r.n_email, r.n_ip, r.n_card, r.n_phone) for i, r in rows.items()} == {
+        1: (3, 0, 0, 0), 2: (0, 2, 0, 0), 3: (0, 0, 1, 0), 4: (1, 0, 0, 1), 5: (0, 0, 0, 0)}
+
+
 def test_byte_bpe_equals_its_library_and_decodes_to_the_text(docs, empty):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
