@@ -6,12 +6,12 @@
   query checkpoint, so a stopped job resumes where it left off; a micro-batch
   replayed after a stop is written again under a new attempt and only one
   attempt per batch is ever read.
-* ``upsert_ratings`` keeps the current rating of every (user, item) pair. The
-  merge rule is a ``max`` (latest time, null oldest, then higher rating), so the
-  running aggregate in Spark's state store *is* the keyed table: each
-  micro-batch touches only the pairs it carries, whatever the arrival order,
-  and exact repeats change nothing. Changed pairs are appended to a change log;
-  the current table is the newest change of each pair.
+* ``upsert_ratings`` keeps the current rating of every (user, item) pair in a
+  keyed table. Each micro-batch is merged into it: one grouped ``max`` (latest
+  time, null oldest, then higher rating) over the batch and the table says which
+  pairs change, and only those are appended. So the arrival order does not
+  matter and exact repeats change nothing. The current rating of a pair is the
+  greatest of its changes.
 * ``stream_activity_counts`` keeps per-item counts and rating sums of the
   current ratings. A per-pair state (``applyInPandasWithState``) remembers the
   pair's current rating and emits a count and sum *delta* only when it
@@ -19,6 +19,9 @@
   re-rating. Deltas are summed per item in each batch and committed once, so
   late rows and re-ratings are counted correctly and restarts never double
   count.
+
+A micro-batch takes all files that have arrived, so that a large delivery is
+spread over the whole cluster; ``max_files_per_trigger`` bounds it.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ from halfstar.streaming.sink import commit_batch, read_committed
 
 GOOD_SCHEMA = "line_id long, user_id long, item_id long, rating double, rated_at timestamp_ntz"
 REJECTED_SCHEMA = "line_id long, file string, line_no long, line string, reason string"
-CURRENT_SCHEMA = "user_id long, item_id long, rating double, rated_at timestamp_ntz"
+CHANGES_SCHEMA = "user_id long, item_id long, rating double, rated_at timestamp_ntz, dn long, dsum double"
 DELTA_SCHEMA = "item_id long, dn long, dsum double"
 
 
@@ -82,35 +85,49 @@ def read_ingest_rejects(spark: SparkSession, table_root: str) -> DataFrame:
 # ---------------------------------------------------------------- upserts keyed by pair
 
 
-def ratings_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(RATINGS_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
+def ratings_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving ratings; those off the half-star grid are ignored."""
+    reader = spark.readStream.schema(RATINGS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing).filter(on_half_star_grid("rating"))
 
 
-def upsert_ratings(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
-                   max_files_per_trigger: int = 1, available_now: bool = True) -> None:
-    """Merge arriving ratings into the table keyed by (user, item).
+def merge_batch(batch: DataFrame, table_root: str, batch_id: int) -> DataFrame:
+    """Merge a micro-batch into the keyed table; returns the changes as they were written.
 
-    Ratings off the half-star grid are ignored.
+    ``dn`` and ``dsum`` say how a change alters its item's number and sum of
+    ratings. A replayed batch is merged into the table as it was before it.
     """
-    current = (ratings_stream(spark, landing, max_files_per_trigger)
-               .filter(on_half_star_grid("rating"))
-               .groupBy("user_id", "item_id").agg(latest_rating_winner().alias("w"))
-               .select("user_id", "item_id", F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at")))
+    root = f"{table_root}/changes"
+    earlier = read_committed(batch.sparkSession, root, CHANGES_SCHEMA, before=batch_id)
+    columns = ["user_id", "item_id", "rating", "rated_at"]
+    both = batch.select(*columns, F.lit(True).alias("new")).union(earlier.select(*columns, F.lit(False)))
+    rating = F.struct(F.col("rated_at").isNotNull().alias("has_time"), "rated_at", "rating")
+    merged = both.groupBy("user_id", "item_id").agg(
+        F.max(F.when(F.col("new"), rating)).alias("new"), F.max(F.when(~F.col("new"), rating)).alias("old"))
+    changed = merged.filter(F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") > F.col("old"))))
+    path = commit_batch(changed.select(
+        "user_id", "item_id", "new.rating", "new.rated_at", F.col("old").isNull().cast("long").alias("dn"),
+        (F.col("new.rating") - F.coalesce("old.rating", F.lit(0.0))).alias("dsum")), root, batch_id)
+    return batch.sparkSession.read.schema(CHANGES_SCHEMA).parquet(path)
 
-    def write(changes: DataFrame, batch_id: int) -> None:
-        commit_batch(changes, f"{table_root}/changes", batch_id)
 
-    writer = current.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+def upsert_ratings(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None, available_now: bool = True) -> None:
+    """Merge arriving ratings into the table keyed by (user, item)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, table_root, batch_id)
+
+    writer = ratings_stream(spark, landing, max_files_per_trigger).writeStream
+    _run(writer.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame:
-    """The keyed table: the newest committed change of each pair."""
-    changes = read_committed(spark, f"{table_root}/changes", CURRENT_SCHEMA, with_batch=True)
-    return (changes.groupBy("user_id", "item_id")
-            .agg(F.max(F.struct("batch", "rating", "rated_at")).alias("c"))
-            .select("user_id", "item_id", F.col("c.rating").alias("rating"), F.col("c.rated_at").alias("rated_at")))
+    """The keyed table: the current rating of each pair."""
+    changes = read_committed(spark, f"{table_root}/changes", CHANGES_SCHEMA)
+    return (changes.groupBy("user_id", "item_id").agg(latest_rating_winner().alias("w"))
+            .select("user_id", "item_id", F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at")))
 
 
 # ---------------------------------------------------------------- running per-item counts

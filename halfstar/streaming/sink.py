@@ -46,14 +46,13 @@ def chosen_attempts(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def read_committed(spark: SparkSession, root: str, schema: T.StructType | str,
-                   with_batch: bool = False) -> DataFrame:
+                   before: int | None = None) -> DataFrame:
     """All committed rows of the table, exactly one attempt per batch.
 
     One scan of the data folder, whose ``batch=``/``attempt=`` folders are
     partition columns, semi-joined to the chosen attempts (one small row per
     batch, so the broadcast grows with the number of batches, not with the
-    data). ``with_batch`` keeps the ``batch`` column, for readers that keep
-    only the newest row of a key.
+    data). ``before`` leaves out the batch of that id and all later ones.
     """
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
@@ -63,7 +62,8 @@ def read_committed(spark: SparkSession, root: str, schema: T.StructType | str,
     if chosen is None:
         rows = spark.createDataFrame([], full)
     else:
+        if before is not None:
+            chosen = chosen.filter(F.col("batch") < before)
         data = spark.read.schema(full).option("basePath", f"{root.rstrip('/')}/data").parquet(f"{root.rstrip('/')}/data")
         rows = data.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi")
-    cols = [f.name for f in schema.fields] + (["batch"] if with_batch else [])
-    return rows.select(*cols)
+    return rows.select(*[f.name for f in schema.fields])

@@ -87,6 +87,20 @@ def test_upserts_and_counts_equal_batch_result(spark):
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def _batches(spark, root):
+    return spark.read.json(f"{root}/commits").select("batch_id").distinct().count()
+
+
+def test_all_arrived_files_are_merged_at_once(spark):
+    base = _scratch()
+    landing, table, ckpt = f"{base}/landing", f"{base}/table", f"{base}/ckpt"
+    for day in (3, 1, 2):
+        _deliver(spark, [(1, 10, float(day), dt.datetime(2000, 1, day))], RATINGS_SCHEMA, landing)
+    ingest.upsert_ratings(spark, landing, table, ckpt)
+    assert [r.rating for r in ingest.read_current(spark, table).collect()] == [3.0]
+    assert _batches(spark, f"{table}/changes") == 1
+
+
 def test_archive_member_lines(spark):
     folder = _scratch()
     # Made-up archive members with a carriage return, an empty line and no final newline.
