@@ -13,12 +13,11 @@
   matter and exact repeats change nothing. The current rating of a pair is the
   greatest of its changes.
 * ``stream_activity_counts`` keeps per-item counts and rating sums of the
-  current ratings. A per-pair state (``applyInPandasWithState``) remembers the
-  pair's current rating and emits a count and sum *delta* only when it
-  changes: +1 and the rating for a new pair, 0 and the difference for a
-  re-rating. Deltas are summed per item in each batch and committed once, so
-  late rows and re-ratings are counted correctly and restarts never double
-  count.
+  current ratings. It merges batches in the same way, and every change carries
+  what it does to its item: +1 and the rating for a new pair, 0 and the
+  difference for a re-rating. These are summed per item in each batch and
+  committed once, so late rows and re-ratings are counted correctly and restarts
+  never double count.
 
 A micro-batch takes all files that have arrived, so that a large delivery is
 spread over the whole cluster; ``max_files_per_trigger`` bounds it.
@@ -26,12 +25,8 @@ spread over the whole cluster; ``max_files_per_trigger`` bounds it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from halfstar.functions.columns import latest_rating_winner, on_half_star_grid
 from halfstar.sources.lines import parse_rating_lines
@@ -133,49 +128,21 @@ def read_current(spark: SparkSession, table_root: str) -> DataFrame:
 # ---------------------------------------------------------------- running per-item counts
 
 
-def _pair_delta_function():
-    """The per-pair state function, built here so that it travels to the Python
-    workers by value and needs nothing there but pandas."""
-
-    def pair_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # The state holds (has_time, epoch microseconds, rating) of the pair's
-        # current rating; a row replaces it when it is later, or equally late
-        # and higher. A delta is emitted only when the current rating changes.
-        old = tuple(state.get) if state.exists else None
-        best = old
-        for pdf in batches:
-            for t, r in zip(pdf["rated_at"], pdf["rating"]):
-                cand = (False, 0, float(r)) if pd.isna(t) else (True, int(pd.Timestamp(t).value // 1000), float(r))
-                if best is None or cand > best:
-                    best = cand
-        if best == old:
-            return
-        state.update(best)
-        if old is None:
-            yield pd.DataFrame({"item_id": [int(key[1])], "dn": [1], "dsum": [best[2]]})
-        else:
-            yield pd.DataFrame({"item_id": [int(key[1])], "dn": [0], "dsum": [best[2] - old[2]]})
-
-    return pair_deltas
+def count_batch(batch: DataFrame, table_root: str, batch_id: int) -> None:
+    """Merge a micro-batch and record how it changes each item's number and sum of ratings."""
+    changes = merge_batch(batch, table_root, batch_id)
+    per_item = changes.groupBy("item_id").agg(F.sum("dn").alias("dn"), F.sum("dsum").alias("dsum"))
+    commit_batch(per_item, f"{table_root}/deltas", batch_id)
 
 
 def stream_activity_counts(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
-                           max_files_per_trigger: int = 1, available_now: bool = True) -> None:
+                           max_files_per_trigger: int | None = None, available_now: bool = True) -> None:
     """Maintain per-item counts and rating sums over the current ratings."""
-    deltas = (ratings_stream(spark, landing, max_files_per_trigger)
-              .filter(on_half_star_grid("rating"))
-              .select("user_id", "item_id", "rating", "rated_at")
-              .groupBy("user_id", "item_id")
-              .applyInPandasWithState(_pair_delta_function(), DELTA_SCHEMA,
-                                      "has_time boolean, micros long, rating double",
-                                      "append", GroupStateTimeout.NoTimeout))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_item = batch.groupBy("item_id").agg(F.sum("dn").alias("dn"), F.sum("dsum").alias("dsum"))
-        commit_batch(per_item, f"{table_root}/deltas", batch_id)
+        count_batch(batch, table_root, batch_id)
 
-    writer = deltas.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    writer = ratings_stream(spark, landing, max_files_per_trigger).writeStream
+    _run(writer.foreachBatch(write).option("checkpointLocation", checkpoint), available_now)
 
 
 def read_activity_counts(spark: SparkSession, table_root: str) -> DataFrame:

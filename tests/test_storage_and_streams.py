@@ -101,6 +101,19 @@ def test_all_arrived_files_are_merged_at_once(spark):
     assert _batches(spark, f"{table}/changes") == 1
 
 
+def test_counts_survive_a_replayed_batch(spark):
+    table = f"{_scratch()}/table"
+    time = dt.datetime(2000, 1, 1)
+    first = spark.createDataFrame([(1, 10, 4.0, time), (2, 10, 3.0, None)], RATINGS_SCHEMA)
+    second = spark.createDataFrame([(1, 10, 5.0, time), (2, 10, 3.0, None), (3, 10, 1.0, time)], RATINGS_SCHEMA)
+    for batch, number in [(first, 0), (second, 1), (second, 1), (first, 2)]:
+        ingest.count_batch(batch, table, number)
+    assert [tuple(r) for r in ingest.read_activity_counts(spark, table).collect()] == [(10, 3, 3.0)]
+    # Only the new rating and the new pair of the second batch are changes.
+    changes = read_committed(spark, f"{table}/changes", ingest.CHANGES_SCHEMA)
+    assert sorted((r.user_id, r.dn, r.dsum) for r in changes.collect()) == [(1, 0, 1.0), (1, 1, 4.0), (2, 1, 3.0), (3, 1, 1.0)]
+
+
 def test_archive_member_lines(spark):
     folder = _scratch()
     # Made-up archive members with a carriage return, an empty line and no final newline.
