@@ -59,6 +59,13 @@ def test_duplicate_cells_refuse_to_pivot(spark):
     assert merged[0]["10"] == 5.0
 
 
+def test_thousands_of_movies_survive_the_round_trip(spark):
+    rows = [(u, i, 0.5 + (u + i) % 10 / 2) for u in range(5) for i in range(u, 6000, 97)]
+    wide = MX.pivot_ratings(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), range(6000))
+    assert len(wide.columns) == 6001
+    assert sorted(map(tuple, MX.unpivot_ratings(wide, value="rating").collect())) == rows
+
+
 def test_pivot_unpivot_round_trip(spark):
     cells = spark.createDataFrame([(1, 10, 4.0), (1, 20, 5.0), (2, 20, 1.5)], "user_id long, item_id long, rating double")
     wide = MX.pivot_ratings(cells, [10, 20])
