@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.functions.columns import latest_rating_winner, on_half_star_grid
 from halfstar.sources.lines import parse_rating_lines
@@ -49,15 +50,21 @@ def _run(query_writer, available_now: bool = True, timeout_s: float | None = Non
     return q
 
 
+def _arriving(spark: SparkSession, schema: StructType, landing: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing)
+
+
 # ---------------------------------------------------------------- raw lines -> typed table
 
 
 def ingest_rating_lines(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True) -> None:
+                        max_files_per_trigger: int | None = None, available_now: bool = True) -> None:
     """Parse delivered line files (Parquet with the raw-lines schema) into
     ``<table_root>/good`` and ``<table_root>/rejected``."""
-    lines = (spark.readStream.schema(RATING_LINES_SCHEMA)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
+    lines = _arriving(spark, RATING_LINES_SCHEMA, landing, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_rating_lines(batch)
@@ -82,10 +89,7 @@ def read_ingest_rejects(spark: SparkSession, table_root: str) -> DataFrame:
 
 def ratings_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving ratings; those off the half-star grid are ignored."""
-    reader = spark.readStream.schema(RATINGS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing).filter(on_half_star_grid("rating"))
+    return _arriving(spark, RATINGS_SCHEMA, landing, max_files_per_trigger).filter(on_half_star_grid("rating"))
 
 
 def merge_batch(batch: DataFrame, table_root: str, batch_id: int) -> DataFrame:

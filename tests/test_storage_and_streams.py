@@ -101,6 +101,16 @@ def test_all_arrived_files_are_merged_at_once(spark):
     assert _batches(spark, f"{table}/changes") == 1
 
 
+def test_all_arrived_lines_are_parsed_at_once(spark):
+    base = _scratch()
+    landing, table, ckpt = f"{base}/landing", f"{base}/table", f"{base}/ckpt"
+    for n in (1, 2, 3):  # made-up export lines
+        _deliver(spark, [(n, f"file{n}", 1, f"{n}::10::4::100")], LINES_SCHEMA, landing)
+    ingest.ingest_rating_lines(spark, landing, table, ckpt)
+    assert sorted(r.user_id for r in ingest.read_ingested(spark, table).collect()) == [1, 2, 3]
+    assert _batches(spark, f"{table}/good") == 1
+
+
 def test_counts_survive_a_replayed_batch(spark):
     table = f"{_scratch()}/table"
     time = dt.datetime(2000, 1, 1)
