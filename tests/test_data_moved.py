@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from halfstar.operators import splitting as SP
 from halfstar.operators.cleaning import valid_ratings
 
 
@@ -29,3 +30,16 @@ def test_valid_ratings_are_merged_without_sorting(spark):
     valid = valid_ratings(spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at timestamp_ntz"))
     assert sorted(map(tuple, valid.collect())) == [(u, 1, 5.0, t) for u, t in enumerate(times)]
     assert not [line for line in plan(valid) if "Sort" in line]
+
+
+def test_sample_writes_only_rows_that_can_be_in_it(spark, monkeypatch):
+    written = []
+    save = SP.cut_lineage
+    monkeypatch.setattr(SP, "cut_lineage", lambda df, *args: written.append(save(df, *args)) or written[-1])
+    rows = spark.range(20_000).selectExpr("id user_id", "id % 7 item_id")
+    got = SP.hash_sample(rows, 50, 1)
+    first = rows.withColumn("h", SP.seeded_hash(1, "user_id", "item_id")).orderBy("h").limit(50).drop("h")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, first.collect()))
+    assert sum(table.count() for table in written) < 1000
+    # Rows of one repeated pair share a hash.
+    assert SP.hash_sample(rows.selectExpr("1L user_id", "1L item_id"), 50, 1).count() >= 50
