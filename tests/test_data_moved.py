@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from halfstar.operators import matrix as MX
 from halfstar.operators import splitting as SP
 from halfstar.operators.cleaning import valid_ratings
 
@@ -32,6 +33,11 @@ def test_valid_ratings_are_merged_without_sorting(spark):
     assert not [line for line in plan(valid) if "Sort" in line]
 
 
+def test_support_filter_moves_each_rating_to_its_user_once(spark):
+    steps = shuffled_to_users(MX.min_support_filter(cells(spark), 2))
+    assert len(steps) == 1 and "Aggregate" not in steps[0]
+
+
 def test_sample_writes_only_rows_that_can_be_in_it(spark, monkeypatch):
     written = []
     save = SP.cut_lineage
