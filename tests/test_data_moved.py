@@ -38,6 +38,11 @@ def test_support_filter_moves_each_rating_to_its_user_once(spark):
     assert len(steps) == 1 and "Aggregate" not in steps[0]
 
 
+def test_centring_moves_each_cell_to_its_user_once(spark):
+    steps = shuffled_to_users(MX.double_center(cells(spark)))
+    assert len(steps) == 1 and "Aggregate" not in steps[0]
+
+
 def test_sample_writes_only_rows_that_can_be_in_it(spark, monkeypatch):
     written = []
     save = SP.cut_lineage
