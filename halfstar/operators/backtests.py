@@ -136,7 +136,8 @@ def evaluate_genre_models(train: DataFrame, test: DataFrame, catalog: DataFrame,
     # One row for each genre.
     means = items.groupBy("genre").agg(F.sum("n").alias("n_train"), (F.sum("s") / F.sum("n")).alias("mu"))
     items = items.join(means, "genre").select("genre", "item_id", _effect("s", "n", F.col("mu"), lam).alias("b_i"))
-    users = (trained.join(items, ["genre", "item_id"]).groupBy("genre", "user_id")
+    # One task seldom reads two ratings of a user and genre, so they meet before they are summed.
+    users = (trained.join(items, ["genre", "item_id"]).repartition("genre", "user_id").groupBy("genre", "user_id")
              .agg(F.count("*").alias("n"), F.sum(F.col("rating") - F.col("b_i")).alias("s")).join(means, "genre")
              .select("genre", "user_id", _effect("s", "n", F.col("mu"), lam).alias("b_u")))
     scored = (tested.join(items, ["genre", "item_id"], "left").join(users, ["genre", "user_id"], "left").join(means, "genre", "left"))

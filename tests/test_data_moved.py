@@ -7,6 +7,7 @@ import re
 
 from halfstar.operators import matrix as MX
 from halfstar.operators import splitting as SP
+from halfstar.operators.backtests import evaluate_genre_models
 from halfstar.operators.cleaning import valid_ratings
 
 
@@ -43,6 +44,12 @@ def test_centring_moves_each_cell_to_its_user_once(spark):
     assert len(steps) == 1 and "Aggregate" not in steps[0]
 
 
+def test_genre_models_move_ratings_to_their_user_before_summing(spark):
+    catalog = spark.range(20).selectExpr("id item_id", "'Drama|Comedy' genres")
+    steps = shuffled_to_users(evaluate_genre_models(cells(spark), cells(spark), catalog), r"genre#\d+, user_id#\d+L")
+    assert steps and not [step for step in steps if "Aggregate" in step]
+
+
 def test_sample_writes_only_rows_that_can_be_in_it(spark, monkeypatch):
     written = []
     save = SP.cut_lineage
