@@ -9,6 +9,7 @@ from halfstar.operators import matrix as MX
 from halfstar.operators import splitting as SP
 from halfstar.operators.backtests import evaluate_genre_models
 from halfstar.operators.cleaning import valid_ratings
+from halfstar.operators.tuning import tune_shared_lambda
 
 
 def plan(df) -> list[str]:
@@ -50,6 +51,11 @@ def test_genre_models_move_ratings_to_their_user_before_summing(spark):
     assert steps and not [step for step in steps if "Aggregate" in step]
 
 
+def test_shared_lambda_search_moves_rows_not_sums_for_each_lambda(spark):
+    steps = shuffled_to_users(tune_shared_lambda(cells(spark), cells(spark)))
+    assert steps and not [step for step in steps if "Aggregate" in step]
+
+
 def test_sample_writes_only_rows_that_can_be_in_it(spark, monkeypatch):
     written = []
     save = SP.cut_lineage
