@@ -5,11 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import numpy as np
+
+from halfstar.operators import factors as FA
 from halfstar.operators import matrix as MX
 from halfstar.operators import splitting as SP
 from halfstar.operators.backtests import evaluate_genre_models
 from halfstar.operators.cleaning import valid_ratings
 from halfstar.operators.tuning import tune_shared_lambda
+from pyspark.sql import functions as F
 
 
 def plan(df) -> list[str]:
@@ -56,6 +60,17 @@ def test_shared_lambda_search_moves_rows_not_sums_for_each_lambda(spark):
     assert steps and not [step for step in steps if "Aggregate" in step]
 
 
+def test_svd_moves_vectors_to_parts_of_the_users_not_to_each_user(spark, monkeypatch):
+    blocks, save = [], FA.cut_lineage
+    monkeypatch.setattr(FA, "cut_lineage", lambda df, name: blocks.append(df) or save(df, name) if name == "block" else save(df, name))
+    monkeypatch.setattr(FA, "PART_CELLS", 100)
+    centred = MX.double_center(cells(spark).withColumn("rating", F.pmod(F.xxhash64("user_id", "item_id"), F.lit(10)) / 2))
+    factors = FA.truncated_svd(centred, 3)
+    dense = centred.toPandas().pivot(index="user_id", columns="item_id", values="value").fillna(0.0)
+    assert np.allclose(factors.values, np.linalg.svd(dense.to_numpy(), compute_uv=False)[:3])
+    assert len(blocks) > 1 and not [block for block in blocks if shuffled_to_users(block)]
+
+
 def test_sample_writes_only_rows_that_can_be_in_it(spark, monkeypatch):
     written = []
     save = SP.cut_lineage
