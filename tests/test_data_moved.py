@@ -71,6 +71,15 @@ def test_svd_moves_vectors_to_parts_of_the_users_not_to_each_user(spark, monkeyp
     assert len(blocks) > 1 and not [block for block in blocks if shuffled_to_users(block)]
 
 
+def test_svd_passes_leave_the_cells_in_place(spark, monkeypatch):
+    blocks, save = [], FA.cut_lineage
+    monkeypatch.setattr(FA, "cut_lineage", lambda df, name: blocks.extend([plan(df)] if name == "block" else []) or save(df, name))
+    ratings = cells(spark).withColumn("rating", F.pmod(F.xxhash64("user_id", "item_id"), F.lit(10)) / 2)
+    FA.truncated_svd(MX.double_center(ratings), 3)
+    sent = [line for line in blocks[-1] if re.search(r"Exchange hashpartitioning\(part#\d+, share#\d+, \d+\), ENSURE_REQUIREMENTS", line)]
+    assert len(sent) == 1  # the vectors; a second one would be the cells
+
+
 def test_sample_writes_only_rows_that_can_be_in_it(spark, monkeypatch):
     written = []
     save = SP.cut_lineage
